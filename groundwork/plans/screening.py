@@ -125,14 +125,15 @@ def potential_building_grounds(staged_parcels: DataFrame, staged_zoning: DataFra
                                staged_buildings: DataFrame,
                                codes: Sequence[str] = RESIDENTIAL_CODES,
                                min_area: float | None = 300.0,
-                               per_zone: bool = False) -> DataFrame:
+                               per_zone: bool = False,
+                               area_filter: Column | None = None) -> DataFrame:
     """Vacant residential parcel pieces above ``min_area``, one row per distinct
     (capakey, voorschriften, geometry); with ``per_zone`` also per parcel piece zone id.
 
     Columns: [project_id,] capakey, voorschriften, geometry, area.
     """
     return vacant_candidates(staged_parcels, staged_zoning, staged_buildings, codes, min_area,
-                             per_zone)
+                             per_zone, area_filter)
 
 
 def attach_zone_name(staged: DataFrame, zones: DataFrame) -> DataFrame:
