@@ -43,6 +43,59 @@ def _division(capakey: str = "capakey"):
     return F.substring(F.col(capakey), 1, 5)
 
 
+# ---- reference SQL (DuckDB dialect) for queries that need no geometry ----------------------
+
+# Every zone id.
+LIST_PROJECT_IDS_SQL = "SELECT id FROM zones"
+
+# Distinct requested names with the smallest id of a zone of exactly that name.
+LOOKUP_PROJECT_IDS_SQL = """
+SELECT r.naam, min(z.id) AS project_id
+FROM (SELECT DISTINCT naam FROM project_requests) r
+LEFT JOIN zones z ON z.naam = r.naam
+GROUP BY r.naam
+"""
+
+# Register rows whose key no parcels row carries exactly.
+REGISTER_STALE_ENTRIES_SQL = """
+SELECT entry_id, capakey, created_by, created_at
+FROM ground_register g
+WHERE capakey IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM parcels p WHERE p.capakey = g.capakey)
+"""
+
+# Logins held by two or more accounts.
+LOGIN_CONFLICTS_SQL = """
+SELECT user_name, count(*) AS accounts, list_sort(list(id)) AS ids, min(id) AS chosen_id
+FROM users
+WHERE user_name IS NOT NULL
+GROUP BY user_name
+HAVING count(*) >= 2
+"""
+
+# Parcel keys on at least one per cent of all parcel rows.
+APPROX_HEAVY_PARCEL_KEYS_SQL = """
+SELECT capakey, count(*) AS rows
+FROM parcels
+WHERE capakey IS NOT NULL
+GROUP BY capakey
+HAVING count(*) >= 0.01 * (SELECT count(*) FROM parcels)
+"""
+
+# Zoning codes that are not four ASCII digits, with their issue and row count.
+VALIDATE_ZONING_CODES_SQL = """
+SELECT hoofdcode,
+       CASE WHEN hoofdcode IS NULL THEN 'null'
+            WHEN regexp_full_match(rtrim(hoofdcode, ' '), '[0-9]{4}') THEN 'trailing_blank'
+            WHEN regexp_full_match(hoofdcode, '[0-9]{1,3}') THEN 'short'
+            ELSE 'format' END AS issue,
+       count(*) AS rows
+FROM zoning
+WHERE hoofdcode IS NULL OR NOT regexp_full_match(hoofdcode, '[0-9]{4}')
+GROUP BY hoofdcode
+"""
+
+
 # ---- simple operators as jobs ------------------------------------------------------------
 
 def list_project_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -172,7 +225,7 @@ def validate_zoning_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     c = F.col("hoofdcode")
     issue = (F.when(c.isNull(), "null")
               .when(c.rlike(CODE_PATTERN), F.lit(None))
-              .when(F.rtrim(c).rlike(CODE_PATTERN), "trailing_blank")
+              .when(FL.clean_code(c).rlike(CODE_PATTERN), "trailing_blank")
               .when(c.rlike(r"^[0-9]{1,3}$"), "short")
               .otherwise("format"))
     return (zoning.select("hoofdcode", issue.alias("issue"))
