@@ -154,3 +154,29 @@ def layer_profile(layer: DataFrame, name: str) -> DataFrame:
         F.min("xmin").alias("xmin"), F.min("ymin").alias("ymin"),
         F.max("xmax").alias("xmax"), F.max("ymax").alias("ymax"),
     ).select(F.lit(name).alias("layer"), "*")
+
+
+def read_jdbc_layer(spark: SparkSession, url: str, relation: str, name: str,
+                    geometry_expr: str, properties: dict[str, str],
+                    partition_column: str | None = None, lower: int = 0, upper: int = 0,
+                    partitions: int = 1, srid: int = LAMBERT72) -> DataFrame:
+    """Read a spatial layer from a PostGIS database over JDBC.
+
+    The database sends geometry as WKB (``geometry_expr`` is e.g. ``ST_AsBinary(shape)``) under
+    the layer's geometry column name. With ``partition_column`` the read is split into
+    ``partitions`` range queries between ``lower`` and ``upper``, one per task.
+    """
+    G.ensure_geometry_functions(spark)
+    declared = SCHEMAS[name]
+    geom = GEOMETRY_COLUMN[name]
+    cols = ", ".join(f"{geometry_expr} AS {geom}" if f.name == geom else f.name
+                     for f in declared.fields)
+    query = f"(SELECT {cols} FROM {relation}) AS layer"
+    reader = spark.read
+    if partition_column:
+        df = reader.jdbc(url, query, column=partition_column, lowerBound=lower,
+                         upperBound=upper, numPartitions=partitions, properties=properties)
+    else:
+        df = reader.jdbc(url, query, properties=properties)
+    df = check_schema(df, declared, name)
+    return set_srid(with_bbox(df, geom), srid)
