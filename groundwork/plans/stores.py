@@ -308,3 +308,61 @@ def incremental_rescreen(spark: SparkSession, data_dir: str) -> DataFrame:
     inserted = SR.store_building_grounds(wh, S.potential_building_grounds(p, z, b), user_id,
                                          RUN_TIME, "incremental")
     return inserted.select("capakey", "voorschriften", G.area("geometry").alias("area"))
+
+
+def quarantine_bad_geometries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each layer split into clean rows and quarantined rows with a reason, both written.
+
+    A row is quarantined when its geometry is null, empty or invalid (the first that applies).
+    Clean rows are written unchanged per layer; quarantined rows keep their columns plus the
+    reason. Returns the quarantined rows' layer, identifier as text and reason.
+    """
+    from groundwork.plans.reports import IDENT
+    from groundwork.sources.layers import GEOMETRY_COLUMN, SPATIAL_LAYERS
+    wh = Warehouse.fresh(spark, "quarantine")
+    out = []
+    for layer in SPATIAL_LAYERS:
+        g = F.col(GEOMETRY_COLUMN[layer])
+        rows = _read(spark, data_dir, layer)
+        reason = (F.when(g.isNull(), "null").when(G.is_empty(g), "empty")
+                   .when(~G.is_valid(g), "invalid"))
+        marked = rows.withColumn("reason", reason).checkpoint()
+        marked.filter(F.col("reason").isNull()).drop("reason").write.parquet(
+            wh.path(f"clean/{layer}"))
+        bad = marked.filter(F.col("reason").isNotNull())
+        bad.write.parquet(wh.path(f"quarantine/{layer}"))
+        out.append(wh.read(f"quarantine/{layer}").select(
+            F.lit(layer).alias("layer"), F.col(IDENT[layer]).cast("string").alias("ident"),
+            "reason"))
+    return out[0].unionByName(out[1]).unionByName(out[2]).unionByName(out[3])
+
+
+def register_vs_fresh_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fresh building grounds against the stored register: both, new and register_only.
+
+    Keys are capakey, voorschriften and the canonical multi-geometry; a key with a null part
+    matches nothing. Counts and summed planar areas per status.
+    """
+    fresh = S.potential_building_grounds(*staged_clips(spark, data_dir))
+    reg = _read(spark, data_dir, "ground_register")
+
+    def keyed(df: DataFrame, tag: str) -> DataFrame:
+        k = G.canonical(G.multi("geometry"))
+        full = F.col("capakey").isNotNull() & F.col("voorschriften").isNotNull()
+        return df.select(F.when(full, F.sha2(F.concat_ws(
+            "\u0001", "capakey", "voorschriften", F.base64(k)), 256)).alias(f"_{tag}"),
+            G.area("geometry").alias("area"))
+
+    f, r = keyed(fresh, "f"), keyed(reg, "r")
+    rkeys = r.select(F.col("_r").alias("_rk")).dropna().distinct()
+    fkeys = f.select(F.col("_f").alias("_fk")).dropna().distinct()
+    fresh_status = f.join(rkeys, f["_f"] == rkeys["_rk"], "left").select(
+        F.when(F.col("_rk").isNotNull(), "both").otherwise("new").alias("status"), "area")
+    reg_only = r.join(fkeys, r["_r"] == fkeys["_fk"], "left_anti").select(
+        F.lit("register_only").alias("status"), "area")
+    counted = fresh_status.unionByName(reg_only).groupBy("status").agg(
+        F.count(F.lit(1)).alias("rows"), F.sum("area").alias("area"))
+    statuses = spark.createDataFrame([("both",), ("new",), ("register_only",)], "status string")
+    return statuses.join(counted, "status", "left").select(
+        "status", F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"),
+        F.coalesce("area", F.lit(0.0)).alias("area"))
