@@ -26,9 +26,14 @@ from pyspark.sql import functions as F
 
 from groundwork.functions import geometry as G
 
-# Row limit under which the cells of a side are broadcast rather than shuffled.
+# Row limit under which the cells of a side (key and box, about 50 bytes a row) are broadcast
+# rather than shuffled.
 BROADCAST_CELL_ROWS = 2_000_000
 
+# Row limit under which rows that carry their geometry are broadcast; a polygon may take
+# kilobytes, so the bound is lower.
+BROADCAST_GEOMETRY_ROWS = 100_000
+
 
 def fits(df: DataFrame, max_rows: int) -> bool:
     """Size check before a broadcast: True when df has at most max_rows rows.
@@ -88,7 +93,7 @@ def box_pairs(left: DataFrame, right: DataFrame, left_geom: str, right_geom: str
         if fits(rcells, broadcast_limit):
             pairs = lcells.join(F.broadcast(rcells), _cell_condition(cell_size))
             rows = rboxed.drop("_rx0", "_ry0", "_rx1", "_ry1")
-            rows = F.broadcast(rows) if fits(rows, broadcast_limit) else rows
+            rows = F.broadcast(rows) if fits(rows, BROADCAST_GEOMETRY_ROWS) else rows
             pairs = pairs.join(rows, F.col("_rkey") == F.col(right_key)).drop("_rkey")
             return pairs.drop(*_HELPERS)
     rcells = explode_cells(rboxed, "_r", cell_size)

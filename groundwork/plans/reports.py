@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from groundwork.functions import geometry as G
 from groundwork.operators import filters as FL
 from groundwork.operators import lookups as LK
-from groundwork.operators.spatial import box_pairs, spatial_join
+from groundwork.operators.spatial import box_pairs, fits, spatial_join
 from groundwork.operators.union import cell_unions, connected_components, union_area
 from groundwork.plans import screening as S
 from groundwork.plans.jobs import _read, staged_clips
@@ -432,6 +432,7 @@ def approx_heavy_parcel_keys(spark: SparkSession, data_dir: str, share: float =
     parcels = _read(spark, data_dir, "parcels").select("capakey")
     counts = parcels.groupBy("capakey").agg(F.count(F.lit(1)).alias("rows"))
     counts = counts.withColumn("_one", F.lit(1))
+    # One row by construction (a single group), so broadcasting it is bounded.
     total = counts.groupBy("_one").agg(F.sum("rows").alias("_total"))
     return (counts.filter(F.col("capakey").isNotNull()).join(F.broadcast(total), "_one")
                   .filter(F.col("rows") >= F.lit(share) * F.col("_total"))
@@ -488,7 +489,9 @@ def approx_distinct_parcels_per_zone(spark: SparkSession, data_dir: str) -> Data
     est = parcels.groupBy("project_id").agg(
         F.approx_count_distinct("capakey", 0.01).alias("distinct_parcels"))
     small = est.filter(F.col("distinct_parcels") <= 200).select(F.col("project_id").alias("_p"))
-    exact = (parcels.join(F.broadcast(small), parcels["project_id"] == small["_p"], "left_semi")
+    if fits(small, S.ZONE_BROADCAST_ROWS):
+        small = F.broadcast(small)
+    exact = (parcels.join(small, parcels["project_id"] == small["_p"], "left_semi")
                     .filter(F.col("capakey").isNotNull())
                     .select("project_id", "capakey").distinct()
                     .groupBy("project_id").agg(F.count(F.lit(1)).alias("_exact")))
@@ -508,7 +511,9 @@ def vacant_area_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     per_zone = grounds.groupBy("project_id").agg(F.count(F.lit(1)).alias("grounds"),
                                                  F.sum("area").alias("area"))
     names = _read(spark, data_dir, "zones").select(F.col("id").alias("project_id"), "naam")
-    return per_zone.join(F.broadcast(names), "project_id", "left").select(
+    if fits(names, S.ZONE_BROADCAST_ROWS):
+        names = F.broadcast(names)
+    return per_zone.join(names, "project_id", "left").select(
         "project_id", "naam", "grounds", "area")
 
 
