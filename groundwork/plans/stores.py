@@ -187,10 +187,11 @@ def store_residential_zones(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def insert_if_absent(spark: SparkSession, data_dir: str,
-                     cutoff: str = "2025-01-01 00:00:00") -> DataFrame:
+                     cutoff: dt.datetime = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
+                     ) -> DataFrame:
     """Register rows from ``cutoff`` on, inserted into the register as it was before."""
     reg = _read(spark, data_dir, "ground_register")
-    before = F.col("created_at") < F.lit(cutoff).cast("timestamp")
+    before = F.col("created_at") < F.lit(cutoff)
     wh = Warehouse.fresh(spark, "insert")
     SR.ensure_table(wh, "ground_register", SR.REGISTER_SCHEMA)
     SR.write_batch(wh, "ground_register", reg.filter(before), "initial")

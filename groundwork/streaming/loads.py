@@ -236,6 +236,11 @@ SEEN_SCHEMA = T.StructType([T.StructField("oidn", T.LongType()),
                             T.StructField("fingerprint", T.StringType())])
 
 
+def utc_date(ts: str):
+    """Calendar date in UTC of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(F.col(ts)) / 86_400_000_000).cast("int"))
+
+
 def _fingerprint(cols: list[str]):
     return F.sha2(F.to_json(F.struct(*[F.col(c) for c in cols])), 256)
 
@@ -263,7 +268,7 @@ def building_load_summary(spark: SparkSession, folder: str, wh: Warehouse, check
         kind = (F.when(F.col("_sf").isNotNull() | (F.col("_row_rank") > 1), "repeat")
                  .when(F.col("_so").isNull() & (F.col("_obj_rank") == 1), "new")
                  .otherwise("update"))
-        out = (rows.select(F.to_date(F.col("loaded_at")).alias("load_date"), kind.alias("kind"))
+        out = (rows.select(utc_date("loaded_at").alias("load_date"), kind.alias("kind"))
                    .groupBy("load_date", "kind").agg(F.count(F.lit(1)).alias("rows")))
         write_epoch(wh, "load_kinds", out, epoch)
         write_epoch(wh, "seen_buildings", batch.select("oidn", _fingerprint(cols)
