@@ -59,10 +59,20 @@ _FUNCTIONS: dict[str, tuple[str, T.DataType]] = {
 }
 
 
-def _spark_jars() -> Path:
+def _class_path(spark: SparkSession | None) -> str:
+    """Where the compiler finds Spark and JTS: the class path of the running JVM, else
+    ``SPARK_HOME/jars``, else the jars beside an installed PySpark."""
+    if spark is not None:
+        entries = spark.sparkContext._jvm.System.getProperty("java.class.path").split(os.pathsep)
+        if any("jts-core" in e for e in entries) or any(
+                Path(e.rstrip("*")).is_dir() and any(Path(e.rstrip("*")).glob("jts-core*.jar"))
+                for e in entries if e):
+            return os.pathsep.join(e for e in entries if e)
+    if os.environ.get("SPARK_HOME"):
+        return str(Path(os.environ["SPARK_HOME"]) / "jars" / "*")
     import pyspark
 
-    return Path(pyspark.__file__).resolve().parent / "jars"
+    return str(Path(pyspark.__file__).resolve().parent / "jars" / "*")
 
 
 def _build_dir() -> Path:
@@ -78,10 +88,10 @@ def _build_dir() -> Path:
     return cache
 
 
-def build_jar() -> Path:
+def build_jar(spark: SparkSession | None = None, folder: Path | None = None) -> Path:
     """Compile the Java adapter against Spark's own jars; reuse the jar while the source is unchanged."""
     digest = hashlib.sha256(_SOURCE.read_bytes()).hexdigest()[:16]
-    out = _build_dir()
+    out = folder or _build_dir()
     jar = out / f"groundwork-geometry-{digest}.jar"
     if jar.exists():
         return jar
@@ -92,11 +102,13 @@ def build_jar() -> Path:
         )
     classes = out / f"classes-{digest}-{os.getpid()}"
     classes.mkdir(parents=True, exist_ok=True)
-    subprocess.run(
+    ran = subprocess.run(
         [javac, "-nowarn", "-encoding", "UTF-8", "--release", "17",
-         "-cp", str(_spark_jars() / "*"), "-d", str(classes), str(_SOURCE)],
-        check=True, capture_output=True,
+         "-cp", _class_path(spark), "-d", str(classes), str(_SOURCE)],
+        capture_output=True, text=True, check=False,
     )
+    if ran.returncode:
+        raise RuntimeError(f"javac could not compile {_SOURCE.name}:\n{ran.stderr[-2000:]}")
     partial = out / f".{jar.name}.{os.getpid()}"
     with zipfile.ZipFile(partial, "w", zipfile.ZIP_DEFLATED) as zf:
         for path in sorted(classes.rglob("*.class")):
@@ -111,7 +123,7 @@ def ensure_geometry_functions(spark: SparkSession) -> None:
     if spark.catalog.functionExists(list(_FUNCTIONS)[-1]) and spark.catalog.functionExists(
             list(_FUNCTIONS)[0]):
         return
-    jar = spark.conf.get(JAR_SETTING, None) or str(build_jar())
+    jar = spark.conf.get(JAR_SETTING, None) or str(build_jar(spark))
     spark.sql(f"ADD JAR '{jar}'")
     for name, (cls, rtype) in _FUNCTIONS.items():
         spark.udf.registerJavaFunction(name, f"{_CLASS}${cls}", rtype)

@@ -21,7 +21,8 @@ from groundwork.sources.warehouse import Warehouse
 
 
 def _read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    G.ensure_geometry_functions(spark)
+    if name in GEOMETRY_COLUMN:
+        G.ensure_geometry_functions(spark)
     return read_input(spark, data_dir, name)
 
 
