@@ -1,4 +1,4 @@
-"""Union areas and connected components, computed without gathering a layer in one place.
+"""Union areas, computed without gathering a layer in one place.
 
 The area of a union is additive over disjoint cells of a grid, so each geometry is cut into the
 cells its box covers, the pieces of one cell are unioned there, and the cell areas are summed.
@@ -43,39 +43,3 @@ def union_area(df: DataFrame, geometry_col: str, group_cols: Sequence[str] = (),
     """Area of the union of each group's geometries; overlaps count once."""
     unions = cell_unions(df, geometry_col, group_cols, cell_size)
     return unions.groupBy(*group_cols).agg(F.sum(G.area("_union")).alias(out))
-
-
-def connected_components(edges: DataFrame, nodes: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """Label every node with the smallest node of its connected component.
-
-    ``nodes`` has one column ``node``; ``edges`` has ``src`` and ``dst`` of the same type (either
-    direction is enough). Labels spread to neighbours and then jump along labels (a node takes
-    its label's label), which roughly halves the remaining distance each round. Each round is a
-    few joins and aggregations on the cluster; the lineage is cut by a checkpoint per round.
-    Output: node, component.
-    """
-    both = (edges.select("src", "dst")
-                 .unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-                 .filter(F.col("src") != F.col("dst")).dropDuplicates())
-    both = both.checkpoint()
-    labels = nodes.select("node", F.col("node").alias("label")).dropDuplicates(["node"])
-    labels = labels.checkpoint()
-    for _ in range(max_rounds):
-        spread = (both.join(labels, both["src"] == labels["node"])
-                      .select(F.col("dst").alias("node"), "label"))
-        merged = (labels.unionByName(spread)
-                        .groupBy("node").agg(F.min("label").alias("label")))
-        hop = merged.select(F.col("node").alias("_lnode"), F.col("label").alias("_llabel"))
-        jumped = (merged.join(hop, merged["label"] == hop["_lnode"], "left")
-                        .select("node", F.least("label", F.coalesce("_llabel", "label"))
-                                .alias("label")))
-        jumped = jumped.checkpoint()
-        old = labels.select(F.col("node").alias("_onode"), F.col("label").alias("_olabel"))
-        changed = (jumped.join(old, jumped["node"] == old["_onode"])
-                         .filter(F.col("label") != F.col("_olabel")).limit(1).count())
-        labels = jumped
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
-    return labels.select("node", F.col("label").alias("component"))

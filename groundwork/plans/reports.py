@@ -15,7 +15,8 @@ from groundwork.functions import geometry as G
 from groundwork.operators import filters as FL
 from groundwork.operators import lookups as LK
 from groundwork.operators.spatial import box_pairs, fits, spatial_join
-from groundwork.operators.union import cell_unions, connected_components, union_area
+from groundwork.operators.components import connected_components
+from groundwork.operators.union import cell_unions, union_area
 from groundwork.plans import screening as S
 from groundwork.plans.jobs import _read, staged_clips
 from groundwork.sources.layers import GEOMETRY_COLUMN, LAMBERT72, SPATIAL_LAYERS
