@@ -7,8 +7,8 @@ of their union. The steps:
    form of its signature; equal sets collapse to one representative at once;
 2. every bucket (equal band key) links its members to the smallest one, never to each other, and
    each such pair is verified on the full sets read again from the texts;
-3. buckets whose members are still in different groups are compared in blocks of bounded size by
-   signature; likely pairs across groups are verified in the same way;
+3. buckets whose members are still in different groups are compared across groups, in blocks of
+   bounded size, by signature and then on the full sets;
 4. links are contracted by union-find inside each partition and then joined to components.
 """
 
@@ -30,7 +30,7 @@ WORDS = 5
 SHARE_PERCENT = 75
 BANDS = 32
 ROWS = 4
-BLOCK = 512
+BLOCK = 256
 # Pairs at the limit agree on 96 of 128 slots on average; fewer than 75 is over four deviations off.
 LIKELY = 75 / 128
 # Ids sent to every executor at most; more are joined by shuffling.
@@ -76,17 +76,21 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["a", "b"]).take(pa.array(keep, pa.int64()))
 
 
+def _texts_of(ids: DataFrame, documents: DataFrame) -> DataFrame:
+    """The documents named in ``ids`` (one column ``_id``, any repeats)."""
+    ids = stored(ids.distinct(), "wanted-texts")
+    if ids.count() <= BROADCAST_IDS:
+        ids = F.broadcast(ids)
+    return documents.join(ids, documents["doc_id"] == ids["_id"], "left_semi")
+
+
 def verified(pairs: DataFrame, documents: DataFrame) -> DataFrame:
     """The pairs (a, b) of ``pairs`` that are linked, checked on the sets of their whole texts."""
-    spark = pairs.sparkSession
     pairs = stored(pairs.distinct(), "candidate-pairs")
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("_id")).distinct()
-    if pairs.count() * 2 <= BROADCAST_IDS:
-        ids = F.broadcast(ids)
-    texts = documents.join(ids, documents["doc_id"] == ids["_id"], "left_semi")
+    texts = _texts_of(pairs.select(F.explode(F.array("a", "b")).alias("_id")), documents)
     both = (pairs.join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
                  .join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a"))
-    with rows_per_batch(spark, 200):
+    with rows_per_batch(pairs.sparkSession, 200):
         return stored(both.select("a", "b", "text_a", "text_b")
                           .mapInArrow(_compare, "a long, b long"), "links")
 
@@ -116,55 +120,83 @@ def groups(links: DataFrame, nodes: DataFrame) -> DataFrame:
     return connected_components(edges.mapInPandas(_contract, "src long, dst long"), nodes)
 
 
-def _likely(frame: pd.DataFrame) -> pd.DataFrame:
-    """Pairs of two blocks of a bucket, from different groups, with alike signatures.
+def _link_blocks(rows: pa.Table) -> pa.RecordBatch:
+    """Links between two blocks of one bucket, across groups, checked on the full sets.
 
-    A pair is reported only in the first band that both documents share.
+    Signatures pick the pairs to check; a pair counts only in the first band it shares.
     """
-    left, right = frame[frame["side"] == 0], frame[frame["side"] == 1]
-    out: list[np.ndarray] = []
-    if len(left) and len(right):
-        band = int(frame["band"].iloc[0])
-        slots = [np.frombuffer(b"".join(x["slots"]), np.uint8).reshape(len(x), -1)
-                 for x in (left, right)]
-        ids = [x["doc_id"].to_numpy() for x in (left, right)]
-        own = [x["component"].to_numpy() for x in (left, right)]
-        bands = [np.stack(x["bands"].to_list()) for x in (left, right)]
-        for i in range(len(left)):
-            alike = (slots[1] == slots[0][i]).mean(axis=1) >= LIKELY
-            other = np.flatnonzero(alike & (own[1] != own[0][i]) & (ids[1] > ids[0][i]))
-            first = (bands[1][other] == bands[0][i]).argmax(axis=1) == band
-            other = other[first]
-            out.append(np.stack([np.full(len(other), ids[0][i]), ids[1][other]], axis=1))
-    pairs = np.concatenate(out) if out else np.zeros((0, 2), np.int64)
-    return pd.DataFrame({"a": pairs[:, 0], "b": pairs[:, 1]})
-
-
-def across_groups(buckets: DataFrame, signed: DataFrame, labels: DataFrame) -> DataFrame:
-    """Likely pairs (a, b) between the groups that still meet in a bucket.
+    band, i, j = (rows[c][0].as_py() for c in ("band", "i", "j"))
+    ids, own, block = (rows[c].to_numpy() for c in ("doc_id", "component", "block"))
+    slots = np.frombuffer(b"".join(rows["slots"].to_pylist()), np.uint8).reshape(len(ids), -1)
+    bands = rows["bands"].combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
+    right = np.flatnonzero(block == j)
+    likely = []
+    for x in np.flatnonzero(block == i):
+        other = right[own[right] != own[x]]
+        if i == j:
+            other = other[ids[other] > ids[x]]
+        other = other[(slots[other] == slots[x]).mean(axis=1) >= LIKELY]
+        other = other[(bands[other] == bands[x]).argmax(axis=1) == band]
+        if len(other):
+            likely.append((x, other))
+    links = []
+    if likely:
+        need = np.unique(np.concatenate([[x, *other] for x, other in likely]))
+        texts = rows["text"].combine_chunks().take(pa.array(need))
+        sets = dict(zip(need.tolist(), shingle_sets(texts, WORDS), strict=True))
+        for x, other in likely:
+            sizes = np.array([len(sets[y]) for y in other.tolist()])
+            hits = np.isin(np.concatenate([sets[y] for y in other.tolist()]), sets[x])
+            shared = np.add.reduceat(hits.astype(np.int64), np.cumsum(sizes) - sizes)
+            good = 100 * shared >= SHARE_PERCENT * (len(sets[x]) + sizes - shared)
+            links += [sorted((int(ids[x]), int(ids[y]))) for y in other[good]]
+    return pa.RecordBatch.from_arrays([pa.array([p[k] for p in links], pa.int64())
+                                       for k in (0, 1)], names=["a", "b"])
+
+
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut sorted rows into pairs of blocks; the last one of a batch may go on in the next."""
+    rest = None
+    for batch in batches:
+        rows = pa.Table.from_batches([batch])
+        rows = pa.concat_tables([rest, rows]) if rest is not None else rows
+        keys = np.stack([rows[c].to_numpy() for c in ("band", "key", "i", "j")])
+        cuts = [0, *(np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(axis=0)) + 1).tolist()]
+        for a, b in zip(cuts, cuts[1:], strict=False):
+            yield _link_blocks(rows.slice(a, b - a))
+        rest = rows.slice(cuts[-1])
+    if rest is not None and len(rest):
+        yield _link_blocks(rest)
+
+
+def links_across_groups(buckets: DataFrame, signed: DataFrame, labels: DataFrame,
+                        documents: DataFrame) -> DataFrame:
+    """Links (a, b) between groups that still meet in a bucket.
 
     A bucket is cut into blocks of about ``BLOCK`` documents, and two blocks are compared at a
-    time, so no task holds a whole bucket.
+    time, so no task holds a whole bucket and only true links leave it. Buckets of two documents
+    have nothing left to compare.
     """
     placed = buckets.join(labels, F.col("doc_id") == F.col("node")).drop("node")
     mixed = (placed.groupBy("band", "key")
              .agg(F.min("component").alias("_low"), F.max("component").alias("_high"),
                   F.count(F.lit(1)).alias("_size"))
-             .filter("_low < _high")
-             .withColumn("_blocks", F.ceil(F.col("_size") / BLOCK).cast("int")))
-    members = (placed.join(mixed, ["band", "key"])
-               .withColumn("_block", F.pmod(F.xxhash64("doc_id"), "_blocks").cast("int")))
-    every = F.sequence(F.lit(0), F.col("_blocks") - 1)
-    sides = members.select(
-        "band", "key", "doc_id", "component",
-        F.explode(F.concat(
-            F.transform(every, lambda j: F.struct(F.lit(0).alias("side"), F.col("_block").alias("i"),
-                                                  j.alias("j"))),
-            F.transform(every, lambda i: F.struct(F.lit(1).alias("side"), i.alias("i"),
-                                                  F.col("_block").alias("j"))))).alias("_at"))
-    sides = sides.select("band", "key", "doc_id", "component", "_at.*")
-    full = sides.join(signed.select("doc_id", "bands", "slots"), "doc_id")
-    return full.groupBy("band", "key", "i", "j").applyInPandas(_likely, "a long, b long")
+             .filter("_low < _high and _size > 2")
+             .select("band", "key", F.ceil(F.col("_size") / BLOCK).cast("int").alias("_blocks")))
+    members = stored(placed.join(mixed, ["band", "key"]).withColumn(
+        "block", F.pmod(F.xxhash64("doc_id"), "_blocks").cast("int")), "open-buckets")
+    met = F.transform(F.sequence(F.lit(0), F.col("_blocks") - 1),
+                      lambda k: F.struct(F.least(k, "block").alias("i"),
+                                         F.greatest(k, "block").alias("j")))
+    sides = members.withColumn("_met", F.explode(met)).select(
+        "band", "key", "doc_id", "component", "block", "_met.*")
+    texts = _texts_of(members.select(F.col("doc_id").alias("_id")), documents)
+    full = (sides.join(signed.select("doc_id", "bands", "slots"), "doc_id")
+                 .join(texts.select("doc_id", "text"), "doc_id"))
+    keys = ["band", "key", "i", "j"]
+    with rows_per_batch(buckets.sparkSession, 500):
+        return stored(full.repartition(*keys).sortWithinPartitions(*keys)
+                          .mapInArrow(_blocks, "a long, b long"), "links")
 
 
 def near_duplicate_groups(documents: DataFrame) -> DataFrame:
@@ -193,8 +225,8 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
 
     met = buckets.select(F.col("doc_id").alias("node")).distinct()
     labels = stored(groups(links, met), "groups")
-    rest = across_groups(buckets.select("doc_id", "band", "key"), signed, labels)
-    links = links.unionByName(verified(rest, documents))
+    links = links.unionByName(links_across_groups(buckets.select("doc_id", "band", "key"), signed,
+                                                  labels, documents))
     labels = groups(links, met)
 
     found = (first.join(labels, F.col("first_id") == F.col("node"), "left")

@@ -113,7 +113,7 @@ def super_minhash(elements: np.ndarray, size: int) -> np.ndarray:
     for level in range(size):
         if level > signature.max():
             break
-        x = mix(elements + np.uint64(level + 1) * _BASE)
+        x = mix(elements + np.uint64((level + 1) * int(_BASE) % 2**64))
         pick = level + (((x & np.uint64(0x7FF)) * np.uint64(size - level)) >> np.uint64(11)).astype(
             np.int64)
         offer = level + (x >> np.uint64(11)) * 2.0**-53
