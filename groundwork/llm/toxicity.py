@@ -97,20 +97,20 @@ def _distances(model: Model) -> Distances:
     return Distances(model)
 
 
-def _stems(text: str) -> set[str]:
-    return {w[:STEM_CHARS] for w in _WORD.findall(text)}
+def _stems(texts: list[str]) -> Counter:
+    """How many different surroundings (the words before and after) each word stem occurs in.
 
-
-def _one_of_each(texts: list[str]) -> list[str]:
-    """Leave out most near copies, which would make their chance words look typical."""
+    Copied texts and shared passages repeat the same surroundings, so they count once.
+    """
+    counts: Counter = Counter()
     seen: set[int] = set()
-    kept = []
     for text in texts:
-        least = min((zlib.crc32(s.encode()) for s in _stems(text)), default=0)
-        if least not in seen:
-            seen.add(least)
-            kept.append(text)
-    return kept
+        words = ["", *_WORD.findall(text), ""]
+        for place in zip(words, words[1:], words[2:], strict=False):
+            if (known := hash(place)) not in seen:
+                seen.add(known)
+                counts[place[1][:STEM_CHARS]] += 1
+    return counts
 
 
 def _dictionary(texts: list[str], chars: int) -> bytes:
@@ -126,27 +126,22 @@ def _dictionary(texts: list[str], chars: int) -> bytes:
 
 def train_dictionaries(toxic: list[str], ordinary: list[str]) -> Model:
     """Dictionaries from lower-case texts of either label."""
-    toxic, ordinary = _one_of_each(toxic), _one_of_each(ordinary)
-    bad, good = Counter(), Counter()
-    for counts, texts in ((bad, toxic), (good, ordinary)):
-        for text in texts:
-            counts.update(_stems(text))
-    typical = {s for s, n in bad.items() if n >= max(5, len(toxic) / 100)
-               and n * (len(ordinary) + 1) > 20 * (good[s] + 0.5) * len(toxic)}
+    bad, good = _stems(toxic), _stems(ordinary)
+    ratio = (good.total() + 1) / (bad.total() + 1)
+    typical = {s for s, n in bad.items()
+               if n >= max(5, len(toxic) / 100) and n * ratio > 20 * (good[s] + 0.5)}
     marked = [" ".join(w for w in _WORD.findall(t) if w[:STEM_CHARS] in typical) for t in toxic]
     return Model(_dictionary(ordinary, ORDINARY_CHARS), _dictionary(marked, TOXIC_CHARS))
 
 
 def _fit(features: np.ndarray, labels: np.ndarray) -> tuple[float, ...]:
-    """Logistic regression with a slight pull to zero and both labels weighing the same."""
+    """Logistic regression with a slight pull to zero."""
     x = np.column_stack([np.ones(len(features)), features])
-    share = labels.mean()
-    importance = np.where(labels == 1, 0.5 / max(share, 1e-9), 0.5 / max(1 - share, 1e-9))
     weights = np.zeros(x.shape[1])
     for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
-        slope = x.T @ (importance * (p - labels)) + 0.05 * weights
-        bend = (x * (importance * p * (1 - p))[:, None]).T @ x + 0.05 * np.eye(x.shape[1])
+        slope = x.T @ (p - labels) + 0.05 * weights
+        bend = (x * (p * (1 - p))[:, None]).T @ x + 0.05 * np.eye(x.shape[1])
         weights -= np.clip(np.linalg.solve(bend, slope), -5, 5)
     return tuple(map(float, weights))
 
