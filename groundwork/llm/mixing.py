@@ -69,8 +69,8 @@ def mix_sources(documents: DataFrame, weights: Mapping[str, float] | None = None
     """
     rates = stored(mixing_rates(documents, weights).filter("rate > 0").select(
         F.col("source").alias("_source"), _poisson_steps(F.col("rate")).alias("_steps")), "rates")
-    drawn = (documents.join(rates, F.col("source").eqNullSafe(F.col("_source")))
-             .withColumn("_u", _fraction(F.col("doc_id"), F.lit(seed)))
+    drawn = (documents.withColumn("_u", _fraction(F.col("doc_id"), F.lit(seed)))
+             .join(rates, F.col("source").eqNullSafe(F.col("_source")))
              .withColumn("_copies", F.size(F.filter("_steps", lambda p: p <= F.col("_u"))))
              .filter("_copies > 0")
              .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
