@@ -52,11 +52,10 @@ def mixing_rates(documents: DataFrame, weights: Mapping[str, float] | None = Non
             [(k, float(v)) for k, v in weights.items()], "_name string, weight double")
         sizes = (sizes.join(given, F.col("source").eqNullSafe(F.col("_name")), "left")
                       .withColumn("weight", F.coalesce("weight", F.lit(0.0))))
-    total = sizes.agg(F.sum("rows").alias("_rows"), F.sum("weight").alias("_weight"))
-    share = F.col("weight") / F.col("_weight")
-    return (sizes.crossJoin(F.broadcast(total))
-                 .select("source", "rows", share.alias("share"),
-                         (share * F.col("_rows") / F.col("rows")).alias("rate")))
+    total = sizes.agg(F.sum("rows").alias("rows"), F.sum("weight").alias("weight")).first()
+    share = F.col("weight") / F.lit(total["weight"] or 1.0)
+    return sizes.select("source", "rows", share.alias("share"),
+                        (share * F.lit(total["rows"] or 0) / F.col("rows")).alias("rate"))
 
 
 def mix_sources(documents: DataFrame, weights: Mapping[str, float] | None = None,

@@ -15,10 +15,12 @@ import heapq
 import os
 import re
 import uuid
+from array import array
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,7 +31,7 @@ MODEL = "piece_bpe_32k.model"
 # Frequent words sent to every worker, at most, and the longest that the bit fold can hold.
 FREQUENT_WORDS = 200_000
 LONGEST_WORD = 60
-KNOWN_WORDS = 500_000
+KNOWN_WORDS = 1_000_000
 
 # No piece crosses from a word to a blank or holds a line end, so texts can be cut there.
 _WORD = re.compile(r"\n| *[^ \n]+| +")
@@ -193,60 +195,72 @@ def encode_words(words: DataFrame, pieces: Pieces) -> DataFrame:
 
 
 class _Memory(dict):
-    """Encoded words; the ones not known yet are encoded on first use."""
+    """Encoded words, their ids packed as 4-byte numbers; others are encoded on first use."""
 
-    def __init__(self, pieces: Pieces, known: dict[str, tuple[int, ...]]):
+    def __init__(self, pieces: Pieces, known: dict[str, bytes]):
         super().__init__(known)
         self.pieces, self.known = pieces, known
 
-    def __missing__(self, word: str) -> tuple[int, ...]:
-        self[word] = ids = self.pieces.encode_word(word)
-        return ids
+    def __missing__(self, word: str) -> bytes:
+        self[word] = packed = array("i", self.pieces.encode_word(word)).tobytes()
+        return packed
 
-    def encode(self, text: str) -> list[int]:
+    def encode(self, text: str) -> bytes:
         if len(self) > KNOWN_WORDS + len(self.known):
             self.clear()
             self.update(self.known)
-        return [i for ids in map(self.__getitem__, _words(text)) for i in ids]
+        return b"".join(map(self.__getitem__, _words(text)))
+
+
+def decode_texts(encoded: DataFrame, model_path: str) -> DataFrame:
+    """The text of every row of ids: doc_id and text. Null ids count as none: an empty text."""
+
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        vocabulary = load_pieces(model_path)
+        for batch in batches:
+            texts = [vocabulary.decode(x.as_py() or []) for x in batch["ids"]]
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(texts, pa.string())],
+                                             names=["doc_id", "text"])
+
+    key = encoded.schema["doc_id"].dataType.simpleString()
+    return encoded.select("doc_id", "ids").mapInArrow(decode, f"doc_id {key}, text string")
 
 
 _MEMORIES: dict[str, _Memory] = {}
 
 
 def encode_texts(documents: DataFrame, model_path: str) -> DataFrame:
-    """Encode every whole text and decode it again.
+    """Encode every whole text.
 
     ``documents`` needs doc_id and text; other columns are ignored. ``model_path`` is a SentencePiece
-    file that every executor can read. Returns doc_id, ids (the pieces, without begin and end),
-    n_pieces and restored: whether decoding gives the text back. A null or empty text has no pieces.
-    Repeated rows stay repeated.
+    file that every executor can read. Returns doc_id, ids (the pieces, without begin and end) and
+    n_pieces. A null or empty text has no pieces. Repeated rows stay repeated.
     """
     spark = documents.sparkSession
     pieces = load_pieces(model_path)
-    known = {r["word"]: tuple(r["ids"]) for r in encode_words(frequent_words(documents),
-                                                              pieces).collect()}
+    known = {r["word"]: array("i", r["ids"]).tobytes()
+             for r in encode_words(frequent_words(documents), pieces).toLocalIterator()}
     shared, run = spark.sparkContext.broadcast(known), uuid.uuid4().hex
     key = documents.schema["doc_id"].dataType.simpleString()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary = load_pieces(model_path)
         if run not in _MEMORIES:
             _MEMORIES.clear()
-            _MEMORIES[run] = _Memory(vocabulary, shared.value)
+            _MEMORIES[run] = _Memory(load_pieces(model_path), shared.value)
         memory = _MEMORIES[run]
         for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                part = batch.slice(at, 500)
-                texts = [t.as_py() or "" for t in part["text"]]
-                ids = [memory.encode(t) for t in texts]
-                yield pa.RecordBatch.from_arrays(
-                    [part["doc_id"], pa.array(ids, pa.list_(pa.int32())),
-                     pa.array([len(x) for x in ids], pa.int64()),
-                     pa.array([vocabulary.decode(x) == t for x, t in zip(ids, texts, strict=True)])],
-                    names=["doc_id", "ids", "n_pieces", "restored"])
+            for at in range(0, batch.num_rows, 1000):
+                part = batch.slice(at, 1000)
+                packed = [memory.encode(t.as_py() or "") for t in part["text"]]
+                sizes = np.array([len(x) // 4 for x in packed], np.int64)
+                starts = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
+                ids = pa.ListArray.from_arrays(
+                    pa.array(starts), pa.array(np.frombuffer(b"".join(packed), np.int32)))
+                yield pa.RecordBatch.from_arrays([part["doc_id"], ids, pa.array(sizes)],
+                                                 names=["doc_id", "ids", "n_pieces"])
 
     return documents.select("doc_id", "text").mapInArrow(
-        encode, f"doc_id {key}, ids array<int>, n_pieces long, restored boolean")
+        encode, f"doc_id {key}, ids array<int>, n_pieces long")
 
 
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -112,10 +112,8 @@ def random_shards(rows: DataFrame, shards: int = SHARDS, seed: int = 29) -> Data
     columns = list(rows.columns)
     held = rows.select(F.struct(*[rows[c] for c in columns]).alias("_row")).withColumn(
         "_hash", F.xxhash64("_row", F.lit(seed)))
-    parts = F.least(F.lit(MOST_PARTITIONS), F.greatest(F.lit(1), F.ceil(F.col("_n") / PARTITION_ROWS)))
-    total = rows.agg(F.count(F.lit(1)).alias("_n")).select(parts.cast("int").alias("_parts"))
-    placed = held.crossJoin(F.broadcast(total)).withColumn(
-        "part", F.pmod("_hash", "_parts").cast("int"))
+    parts = min(MOST_PARTITIONS, max(1, -(-rows.count() // PARTITION_ROWS)))
+    placed = held.withColumn("part", F.pmod("_hash", F.lit(parts)).cast("int"))
     local = Window.partitionBy("part").orderBy(F.xxhash64("_hash", F.lit(1)), "_hash")
     sizes = placed.groupBy("part").agg(F.count(F.lit(1)).alias("n"))
     matrix = communication_matrix(sizes, shards, seed)
@@ -123,7 +121,7 @@ def random_shards(rows: DataFrame, shards: int = SHARDS, seed: int = 29) -> Data
             .join(F.broadcast(matrix), "part")
             .withColumn("shard", F.size(F.filter("upto", lambda b: b < F.col("_rank"))))
             .withColumn("_again", F.xxhash64("_hash", F.lit(2)))
-            .withColumn("_block", F.floor(_fraction(F.col("_again")) * F.col("_parts")).cast("int")))
+            .withColumn("_block", F.floor(_fraction(F.col("_again")) * parts).cast("int")))
     sent = stored(sent.select("_row", "_again", "_hash", "shard", "_block"), "dealt-rows")
     blocks = sent.groupBy("shard", "_block").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy("shard").orderBy("_block")
