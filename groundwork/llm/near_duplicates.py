@@ -30,7 +30,7 @@ WORDS = 5
 SHARE_PERCENT = 75
 BANDS = 32
 ROWS = 4
-BLOCK = 256
+BLOCK = 1024
 # Pairs at the limit agree on 96 of 128 slots on average; fewer than 75 is over four deviations off.
 LIKELY = 75 / 128
 # Ids sent to every executor at most; more are joined by shuffling.
