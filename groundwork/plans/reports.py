@@ -27,10 +27,10 @@ IDENT = {"zones": "id", "parcels": "capakey", "zoning": "hoofdcode", "buildings"
 
 # Cadastral parcel key: division (5 digits), section letter, number (4 digits), '/',
 # bis number (2 digits), exponent letter, power (3 digits).
-CAPAKEY_PATTERN = r"^[0-9]{5}[A-Z][0-9]{4}/[0-9]{2}[A-Z][0-9]{3}$"
+CAPAKEY_PATTERN = r"^[0-9]{5}[A-Z][0-9]{4}/[0-9]{2}[A-Z][0-9]{3}\z"
 
 # A clean zoning main code: exactly four ASCII digits.
-CODE_PATTERN = r"^[0-9]{4}$"
+CODE_PATTERN = r"^[0-9]{4}\z"
 
 
 def _union_all(frames: list[DataFrame]) -> DataFrame:
@@ -642,9 +642,15 @@ def unscreened_parcel_area(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("_ucx").alias("_zcx"), F.col("_ucy").alias("_zcy"), F.col("_union").alias("_zu"))
     joined = res_cells.join(zone_cells, (F.col("_ucx") == F.col("_zcx"))
                             & (F.col("_ucy") == F.col("_zcy")), "left")
-    return joined.groupBy("division").agg(
-        F.sum(G.area("_union")).alias("residential_area"),
-        F.sum(G.difference_area("_union", "_zu")).alias("outside_zones"))
+    areas = joined.groupBy(F.col("division").alias("_div")).agg(
+        F.sum(G.area("_union")).alias("_area"),
+        F.sum(G.difference_area("_union", "_zu")).alias("_outside"))
+    # Divisions without residential land have a row as well.
+    divisions = (_read(spark, data_dir, "parcels").filter(F.col("capakey").isNotNull())
+                 .select(_division().alias("division")).distinct())
+    return divisions.join(areas, F.col("division").eqNullSafe(F.col("_div")), "left").select(
+        "division", F.coalesce("_area", F.lit(0.0)).alias("residential_area"),
+        F.coalesce("_outside", F.lit(0.0)).alias("outside_zones"))
 
 
 # ---- clusters of touching features -----------------------------------------------------------

@@ -114,7 +114,7 @@ def vacant_candidates(staged_parcels: DataFrame, staged_zoning: DataFrame,
     if per_zone:
         cands = cands.withColumnRenamed("parcel_project_id", "project_id")
         keys = ["project_id", *keys]
-    cands = cands.select(*keys, G.canonical("geometry").alias("geometry"), "area")
+    cands = cands.select(*keys, G.canonical(G.multi("geometry")).alias("geometry"), "area")
     built = staged_buildings.select(F.col("geometry").alias("_bgeom"))
     vacant = group_unmatched(cands, built, [*keys, "geometry"], "geometry", "_bgeom", FINE_CELL,
                              [F.first("area").alias("area")])

@@ -65,7 +65,9 @@ def analysis_zones(spark: SparkSession, data_dir: str) -> list[int]:
 # ---- steps ------------------------------------------------------------------------------
 
 def _step_done(wh: Warehouse, step: str) -> bool:
-    return wh.exists(f"_steps/{step}", T.StructType([T.StructField("step", T.StringType())]))
+    """Whether the step's marker was committed; a marker left half-written holds no row."""
+    schema = T.StructType([T.StructField("step", T.StringType())])
+    return wh.exists(f"_steps/{step}", schema) and not wh.read(f"_steps/{step}", schema).isEmpty()
 
 
 def _mark_done(wh: Warehouse, step: str, written: int) -> None:

@@ -151,6 +151,8 @@ GROUND_SCHEMA = T.StructType([T.StructField("capakey", T.StringType()),
                               T.StructField("geometry", T.BinaryType()),
                               T.StructField("area", T.DoubleType())])
 
+VERSION_SCHEMA = T.StructType([T.StructField("version", T.LongType())])
+
 
 def rescreen_on_building_loads(spark: SparkSession, folder: str, zones: DataFrame,
                                zoning: DataFrame, parcels: DataFrame, wh: Warehouse,
@@ -162,29 +164,38 @@ def rescreen_on_building_loads(spark: SparkSession, folder: str, zones: DataFram
     replayed load changes nothing.
     """
     G.ensure_geometry_functions(spark)
+
+    def version(epoch: int) -> DataFrame:
+        """Names the current version apart from its rows, as it may have none."""
+        return spark.createDataFrame([(epoch,)], VERSION_SCHEMA)
+
     staged = S.stage_layers(spark.createDataFrame([], SCHEMAS["buildings"]), zoning, parcels,
                             zones)
     versions = "grounds_versions"
     full = T.StructType([*GROUND_SCHEMA.fields, T.StructField("batch", T.LongType())])
-    if wh.create_if_absent(versions, full, ["batch"]) or wh.read(versions, full).isEmpty():
+    wh.create_if_absent(versions, full, ["batch"])
+    if read_state(wh, "grounds_current", VERSION_SCHEMA).isEmpty():
         start = S.potential_building_grounds(staged["parcels"], staged["zoning"],
                                              staged["buildings"])
         write_epoch(wh, versions, start.select(*GROUND_SCHEMA.names), -1)
+        write_epoch(wh, "grounds_current", version(-1), -1)
     zones = zones.cache()
 
     def handle(batch: DataFrame, epoch: int) -> None:
         prior = wh.read(versions, full).filter(F.col("batch") < epoch)
-        last = prior.agg(F.max("batch")).first()[0]
+        last = read_state(wh, "grounds_current", VERSION_SCHEMA, before=epoch).agg(
+            F.max("version")).first()[0]
         current = prior.filter(F.col("batch") == last).select(*GROUND_SCHEMA.names)
         pieces = S.clip_to_zones(batch, zones, "shape", []).select(
             F.col("geometry").alias("_bgeom"))
         kept = group_unmatched(current, pieces, ["capakey", "voorschriften", "geometry"],
                                "geometry", "_bgeom", S.FINE_CELL, [F.first("area").alias("area")])
         write_epoch(wh, versions, kept.select(*GROUND_SCHEMA.names).checkpoint(), epoch)
+        write_epoch(wh, "grounds_current", version(epoch), epoch)
 
     drain(read_loads(spark, folder, "buildings"), handle, checkpoint)
     done = wh.read(versions, full)
-    last = done.agg(F.max("batch")).first()[0]
+    last = read_state(wh, "grounds_current", VERSION_SCHEMA).agg(F.max("version")).first()[0]
     return done.filter(F.col("batch") == last).select(*GROUND_SCHEMA.names)
 
 
@@ -201,19 +212,24 @@ def late_footprint_counts(spark: SparkSession, folder: str, wh: Warehouse, check
     survey date of the rows loaded before them; late rows are counted on a null day.
 
     The latest survey date seen so far is the only state carried between loads. Within a load
-    the running maximum over earlier loaded_at values is a window on the load's rows.
+    the running maximum over earlier loaded_at values comes from the maxima of earlier days (one
+    row a day) and a window within each day. The null day has a row even when nothing was late.
     """
     table = "late_counts"
 
     def handle(batch: DataFrame, epoch: int) -> None:
         seen = read_state(wh, table, LATE_SCHEMA, before=epoch).agg(
             F.max("max_measured")).first()[0]
-        order = Window.orderBy(F.unix_micros("loaded_at")).rangeBetween(
-            Window.unboundedPreceding, -1)
-        earlier = F.max("measured_on").over(order)
-        if seen is not None:
-            earlier = F.greatest(earlier, F.lit(seen))
-        marked = batch.withColumn("_prev", earlier)
+        days = batch.groupBy(utc_date("loaded_at").alias("_load_day")).agg(
+            F.max("measured_on").alias("_top"))
+        before = Window.orderBy("_load_day").rowsBetween(Window.unboundedPreceding, -1)
+        days = days.select("_load_day", F.max("_top").over(before).alias("_before"))
+        same_day = (Window.partitionBy("_day").orderBy(F.unix_micros("loaded_at"))
+                    .rangeBetween(Window.unboundedPreceding, -1))
+        marked = (batch.withColumn("_day", utc_date("loaded_at"))
+                  .join(F.broadcast(days), F.col("_day") == F.col("_load_day"))
+                  .withColumn("_prev", F.greatest("_before", F.max("measured_on").over(same_day),
+                                                  F.lit(seen).cast("date"))))
         late = F.col("_prev").isNotNull() & (
             F.col("measured_on") < F.date_sub(F.col("_prev"), late_days))
         counts = (marked.select(F.when(late, F.lit(None)).otherwise(F.col("measured_on"))
@@ -225,8 +241,9 @@ def late_footprint_counts(spark: SparkSession, folder: str, wh: Warehouse, check
         write_epoch(wh, table, counts.withColumn("max_measured", F.lit(top).cast("date")), epoch)
 
     drain(read_loads(spark, folder, "buildings"), handle, checkpoint)
-    return (read_state(wh, table, LATE_SCHEMA).groupBy("day")
-              .agg(F.sum("rows").alias("rows")))
+    none_late = spark.createDataFrame([(None, 0)], "day date, rows long")
+    return (read_state(wh, table, LATE_SCHEMA).select("day", "rows").unionByName(none_late)
+              .groupBy("day").agg(F.sum("rows").alias("rows")))
 
 
 KIND_SCHEMA = T.StructType([T.StructField("load_date", T.DateType()),
@@ -242,7 +259,9 @@ def utc_date(ts: str):
 
 
 def _fingerprint(cols: list[str]):
-    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in cols])), 256)
+    """A hash of every column; timestamps count to the microsecond."""
+    exact = [F.unix_micros(c).alias(c) if c == "loaded_at" else F.col(c) for c in cols]
+    return F.sha2(F.to_json(F.struct(*exact)), 256)
 
 
 def building_load_summary(spark: SparkSession, folder: str, wh: Warehouse, checkpoint: str
