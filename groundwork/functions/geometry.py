@@ -53,6 +53,8 @@ _FUNCTIONS: dict[str, tuple[str, T.DataType]] = {
     "gw_union_area": ("UnionArea", T.DoubleType()),
     "gw_difference_area": ("DifferenceArea", T.DoubleType()),
     "gw_centroid": ("Centroid", T.ArrayType(T.DoubleType())),
+    "gw_widen": ("Widen", T.BinaryType()),
+    "gw_boundary_within": ("BoundaryWithin", T.DoubleType()),
     "gw_length": ("Length", T.DoubleType()),
     "gw_from_text": ("FromText", T.BinaryType()),
     "gw_as_text": ("AsText", T.StringType()),
@@ -234,6 +236,15 @@ def centroid(g: Column | str) -> Column:
     return _call("gw_centroid", g)
 
 
+def widen(g: Column | str, distance: float) -> Column:
+    return _call("gw_widen", g, F.lit(float(distance)))
+
+
+def boundary_within(a: Column | str, b: Column | str) -> Column:
+    """Length of the boundary of a that lies in b."""
+    return _call("gw_boundary_within", a, b)
+
+
 def length(g: Column | str) -> Column:
     return _call("gw_length", g)
 

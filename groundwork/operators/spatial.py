@@ -30,17 +30,13 @@ from groundwork.functions import geometry as G
 # rather than shuffled.
 BROADCAST_CELL_ROWS = 2_000_000
 
-# Row limit under which rows that carry their geometry are broadcast; a polygon may take
-# kilobytes, so the bound is lower.
-BROADCAST_GEOMETRY_ROWS = 100_000
+# Size limit under which rows that carry their geometry are broadcast.
+BROADCAST_GEOMETRY_BYTES = 128 << 20
 
 
 def fits(df: DataFrame, max_rows: int) -> bool:
-    """Size check before a broadcast: True when df has at most max_rows rows.
-
-    Counts at most max_rows + 1 rows, so the check stays cheap when the answer is no.
-    """
-    return df.limit(max_rows + 1).count() <= max_rows
+    """Size check before a broadcast: True when df has at most max_rows rows."""
+    return df.count() <= max_rows
 
 
 def with_box(df: DataFrame, geometry_col: str, prefix: str) -> DataFrame:
@@ -62,6 +58,13 @@ def explode_cells(df: DataFrame, prefix: str, cell_size: float) -> DataFrame:
                 F.floor(F.col(f"{prefix}y0") / s), F.floor(F.col(f"{prefix}y1") / s)))))
 
 
+def _cell_count(prefix: str, cell_size: float) -> Column:
+    """How many cells explode_cells gives a row."""
+    x0, y0, x1, y1 = (F.floor(F.col(f"{prefix}{c}") / float(cell_size))
+                      for c in ("x0", "y0", "x1", "y1"))
+    return (x1 - x0 + 1) * (y1 - y0 + 1)
+
+
 def _cell_condition(cell_size: float) -> Column:
     s = float(cell_size)
     lx0, ly0, lx1, ly1 = (F.col(f"_l{c}") for c in ("x0", "y0", "x1", "y1"))
@@ -87,13 +90,15 @@ def box_pairs(left: DataFrame, right: DataFrame, left_geom: str, right_geom: str
     lcells = explode_cells(with_box(left, left_geom, "_l"), "_l", cell_size)
     rboxed = with_box(right, right_geom, "_r")
     if right_key is not None:
-        rcells = explode_cells(
-            rboxed.select(F.col(right_key).alias("_rkey"), "_rx0", "_ry0", "_rx1", "_ry1"),
-            "_r", cell_size)
-        if fits(rcells, broadcast_limit):
+        cells, size = rboxed.agg(F.sum(_cell_count("_r", cell_size)),
+                                 F.sum(F.octet_length(right_geom))).first()
+        if (cells or 0) <= broadcast_limit:
+            rcells = explode_cells(
+                rboxed.select(F.col(right_key).alias("_rkey"), "_rx0", "_ry0", "_rx1", "_ry1"),
+                "_r", cell_size)
             pairs = lcells.join(F.broadcast(rcells), _cell_condition(cell_size))
             rows = rboxed.drop("_rx0", "_ry0", "_rx1", "_ry1")
-            rows = F.broadcast(rows) if fits(rows, BROADCAST_GEOMETRY_ROWS) else rows
+            rows = F.broadcast(rows) if (size or 0) <= BROADCAST_GEOMETRY_BYTES else rows
             pairs = pairs.join(rows, F.col("_rkey") == F.col(right_key)).drop("_rkey")
             return pairs.drop(*_HELPERS)
     rcells = explode_cells(rboxed, "_r", cell_size)
@@ -147,18 +152,19 @@ def spatial_anti_join(left: DataFrame, right: DataFrame, keys: Sequence[str],
     return left.join(m, _null_safe_on(left, m, keys), "left_anti")
 
 
-def group_unmatched(left: DataFrame, right: DataFrame, keys: Sequence[str], left_geom: str,
-                    right_geom: str, cell_size: float, aggs: Sequence[Column] = ()) -> DataFrame:
-    """Distinct ``keys`` of left rows, kept when no row of the group meets a right row.
+def group_matches(left: DataFrame, right: DataFrame, keys: Sequence[str], left_geom: str,
+                  right_geom: str, cell_size: float, aggs: Sequence[Column] = ()) -> DataFrame:
+    """Distinct ``keys`` of left rows, with ``_hit``: whether the group meets a right row.
 
-    Distinct and anti join in one pass: left rows are exploded to cells and left-outer-joined
-    with the right side's cells under the exact predicate, then grouped by ``keys``; a group
-    with any hit is dropped. No surrogate row id is needed, and the left side is computed once.
-    Rows sharing ``keys`` must share their geometry (e.g. a key holding the canonical geometry),
-    so they share their outcome. ``aggs`` are extra aggregates over the group's left rows.
+    Distinct and match in one pass: left rows are exploded to cells and left-outer-joined with the
+    right side's cells under the exact predicate, then grouped by ``keys``. No surrogate row id is
+    needed, and the left side is computed once. Rows sharing ``keys`` must share their geometry
+    (e.g. a key holding the canonical geometry), so they share their outcome. ``aggs`` are extra
+    aggregates over the group's pairs; right columns are null where nothing is met, and a pair
+    meeting in several cells comes several times, so use min, max or first.
     """
     lcells = explode_cells(with_box(left, left_geom, "_l"), "_l", cell_size)
-    rcells = explode_cells(with_box(right.select(right_geom), right_geom, "_r"), "_r", cell_size)
+    rcells = explode_cells(with_box(right, right_geom, "_r"), "_r", cell_size)
     lx0, ly0, lx1, ly1 = (F.col(f"_l{c}") for c in ("x0", "y0", "x1", "y1"))
     rx0, ry0, rx1, ry1 = (F.col(f"_r{c}") for c in ("x0", "y0", "x1", "y1"))
     cond = ((F.col("_lcx") == F.col("_rcx")) & (F.col("_lcy") == F.col("_rcy"))
@@ -166,5 +172,12 @@ def group_unmatched(left: DataFrame, right: DataFrame, keys: Sequence[str], left
             & G.intersects(F.col(left_geom), F.col(right_geom)))
     joined = lcells.join(rcells, cond, "left")
     hit = F.max(F.col("_rx0").isNotNull()).alias("_hit")
-    return (joined.groupBy(*keys).agg(hit, *aggs)
-                  .filter(~F.col("_hit")).drop("_hit"))
+    return joined.groupBy(*keys).agg(hit, *aggs)
+
+
+def group_unmatched(left: DataFrame, right: DataFrame, keys: Sequence[str], left_geom: str,
+                    right_geom: str, cell_size: float, aggs: Sequence[Column] = ()) -> DataFrame:
+    """Distinct ``keys`` of left rows, kept when no row of the group meets a right row."""
+    groups = group_matches(left, right.select(right_geom), keys, left_geom, right_geom, cell_size,
+                           aggs)
+    return groups.filter(~F.col("_hit")).drop("_hit")

@@ -150,9 +150,11 @@ def set_srid(spark: SparkSession, data_dir: str, srid: int = LAMBERT72) -> DataF
 
 
 def distinct_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parcels once per key and shape; area and box are null where there is no land."""
     parcels = _read(spark, data_dir, "parcels").select("capakey", "geometry")
     groups = FL.distinct_features(parcels, ["capakey"], "geometry", count_col="copies")
-    out = S.with_area_and_box(groups.withColumn("area", G.area("geometry")))
+    area = F.when(~G.is_empty("geometry"), G.area("geometry"))
+    out = S.with_area_and_box(groups.withColumn("area", area))
     return out.select("capakey", "area", "xmin", "ymin", "xmax", "ymax", "copies")
 
 

@@ -90,6 +90,25 @@ def overlay_intersection(staged_parcels: DataFrame, staged_zoning: DataFrame,
                  .drop("_pgeom", "_zgeom"))
 
 
+def overlay_candidates(staged_parcels: DataFrame, staged_zoning: DataFrame,
+                       codes: Sequence[str] = RESIDENTIAL_CODES, min_area: float | None = 300.0,
+                       per_zone: bool = False, area_filter: Column | None = None) -> DataFrame:
+    """Overlay pieces in canonical multi form, before they are made distinct.
+
+    With ``min_area`` only pieces strictly larger are kept; ``area_filter`` is any other test on
+    the ``area`` column. Columns: [project_id,] capakey, voorschriften, geometry, area.
+    """
+    cands = overlay_intersection(staged_parcels, staged_zoning, codes)
+    cands = cands.withColumn("area", G.area("geometry"))
+    if min_area is not None:
+        cands = cands.filter(F.col("area") > F.lit(float(min_area)))
+    if area_filter is not None:
+        cands = cands.filter(area_filter)
+    zone = [F.col("parcel_project_id").alias("project_id")] if per_zone else []
+    return cands.select(*zone, "capakey", "voorschriften",
+                        G.canonical(G.multi("geometry")).alias("geometry"), "area")
+
+
 def vacant_candidates(staged_parcels: DataFrame, staged_zoning: DataFrame,
                       staged_buildings: DataFrame, codes: Sequence[str] = RESIDENTIAL_CODES,
                       min_area: float | None = 300.0, per_zone: bool = False,
@@ -98,27 +117,16 @@ def vacant_candidates(staged_parcels: DataFrame, staged_zoning: DataFrame,
 
     Pieces are made distinct per (capakey, voorschriften, canonical geometry), and per parcel
     piece zone with ``per_zone``; nulls compare equal. Pieces sharing that key have the same
-    shape and so the same outcome, so the distinct and the anti join are one aggregation. With
-    ``min_area`` only pieces strictly larger are kept (``area_filter`` is any other test on the
-    ``area`` column); the test runs first, which is safe since vacancy depends on geometry only,
-    and it shrinks the join. The geometry returned is the canonical form of the piece.
-    Columns: [project_id,] capakey, voorschriften, geometry, area.
+    shape and so the same outcome, so the distinct and the anti join are one aggregation. The area
+    test runs first, which is safe since vacancy depends on geometry only, and it shrinks the
+    join. Columns: [project_id,] capakey, voorschriften, geometry, area.
     """
-    cands = overlay_intersection(staged_parcels, staged_zoning, codes)
-    cands = cands.withColumn("area", G.area("geometry"))
-    if min_area is not None:
-        cands = cands.filter(F.col("area") > F.lit(float(min_area)))
-    if area_filter is not None:
-        cands = cands.filter(area_filter)
-    keys = ["capakey", "voorschriften"]
-    if per_zone:
-        cands = cands.withColumnRenamed("parcel_project_id", "project_id")
-        keys = ["project_id", *keys]
-    cands = cands.select(*keys, G.canonical(G.multi("geometry")).alias("geometry"), "area")
+    cands = overlay_candidates(staged_parcels, staged_zoning, codes, min_area, per_zone,
+                               area_filter)
+    keys = [c for c in cands.columns if c != "area"]
     built = staged_buildings.select(F.col("geometry").alias("_bgeom"))
-    vacant = group_unmatched(cands, built, [*keys, "geometry"], "geometry", "_bgeom", FINE_CELL,
-                             [F.first("area").alias("area")])
-    return vacant.select(*keys, "geometry", "area")
+    return group_unmatched(cands, built, keys, "geometry", "_bgeom", FINE_CELL,
+                           [F.first("area").alias("area")])
 
 
 def potential_building_grounds(staged_parcels: DataFrame, staged_zoning: DataFrame,

@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from groundwork.functions import geometry as G
 from groundwork.operators import filters as FL
 from groundwork.operators import lookups as LK
+from groundwork.operators.spatial import spatial_join
 from groundwork.plans import screening as S
 from groundwork.plans.jobs import _read, stage_all, staged_clips, staged_tables
 from groundwork.sources import staging as ST
@@ -54,12 +55,12 @@ def resolve_account(users: DataFrame, first_name: str | None, last_name: str | N
     return row[0] if row else None
 
 
-def analysis_zones(spark: SparkSession, data_dir: str) -> list[int]:
-    """Ids of the zones named by analyze-mode requests (a list as long as the zone list)."""
+def analysis_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ids of the zones named by analyze-mode requests, as distinct project_id."""
     requests = _read(spark, data_dir, "project_requests")
     names = requests.filter(LK.normalize_mode("mode") == "analyze").select("naam")
     ids = LK.lookup_project_ids(names, _read(spark, data_dir, "zones"))
-    return sorted({r[0] for r in ids.select("project_id").dropna().distinct().collect()})
+    return ids.select("project_id").dropna().distinct()
 
 
 # ---- steps ------------------------------------------------------------------------------
@@ -279,40 +280,78 @@ def incremental_rescreen(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows a rerun inserts after restaging only the zones met by newer parcels or footprints.
 
     The first run uses the layers as of the median update time; the rerun restages the zones
-    that a newer parcel or footprint row meets and stores what is new.
+    that a newer parcel or footprint row meets. Both runs store building grounds and residential
+    zones, and the grounds that the rerun adds are returned.
     """
     parcels = _read(spark, data_dir, "parcels")
     buildings = _read(spark, data_dir, "buildings")
+    zoning = _read(spark, data_dir, "zoning")
+    zones = _read(spark, data_dir, "zones")
     since = parcels.agg(F.percentile_approx(F.unix_micros("updated_at"), 0.5)).first()[0]
     since_ts = F.timestamp_micros(F.lit(since))
-    zones = _read(spark, data_dir, "zones")
-    zoning = _read(spark, data_dir, "zoning")
     wh = Warehouse.fresh(spark, "incremental")
     SR.load_register(wh, _read(spark, data_dir, "ground_register"))
     first, last = latest_requester(spark, data_dir)
     user_id = resolve_account(_read(spark, data_dir, "users"), first, last)
-    old_parcels = parcels.filter(F.col("updated_at") <= since_ts)
-    old_buildings = buildings.filter(F.col("loaded_at") <= since_ts)
-    staged = S.stage_layers(old_buildings, zoning, old_parcels, zones)
-    for layer, table in ST.STAGING_TABLE.items():
-        ST.write_staging(wh, table, staged[layer], zones, None, "replace")
-    p, z, b = staged_tables(wh)
-    SR.store_building_grounds(wh, S.potential_building_grounds(p, z, b), user_id, RUN_TIME,
-                              "first")
+
+    def run(parcels: DataFrame, buildings: DataFrame, ids: DataFrame | None, name: str):
+        staged = S.stage_layers(buildings, zoning, parcels, zones, ids)
+        for layer, table in ST.STAGING_TABLE.items():
+            ST.write_staging(wh, table, staged[layer], zones, ids, "replace")
+        p, z, b = staged_tables(wh)
+        inserted = SR.store_building_grounds(wh, S.potential_building_grounds(p, z, b), user_id,
+                                             RUN_TIME, f"{name}-grounds")
+        SR.store_residential_zones(wh, S.residential_zones(z, zones), user_id, RUN_TIME,
+                                   f"{name}-residential")
+        return inserted
+
+    run(parcels.filter(F.col("updated_at") <= since_ts),
+        buildings.filter(F.col("loaded_at") <= since_ts), None, "first")
     newer = (parcels.filter(F.col("updated_at") > since_ts).select("geometry")
              .unionByName(buildings.filter(F.col("loaded_at") > since_ts)
                           .select(F.col("shape").alias("geometry"))))
-    touched = S.clip_to_zones(newer, zones, "geometry", []).select("project_id").distinct()
-    ids = sorted(r[0] for r in touched.collect())
-    staged = S.stage_layers(buildings, zoning, parcels, zones, ids)
-    for layer, table in ST.STAGING_TABLE.items():
-        ST.write_staging(wh, table, staged[layer], zones, ids, "replace")
-    p, z, b = staged_tables(wh)
-    inserted = SR.store_building_grounds(wh, S.potential_building_grounds(p, z, b), user_id,
-                                         RUN_TIME, "incremental")
+    met = spatial_join(FL.filter_valid(newer), S.zone_geometries(zones), "geometry", "_zone",
+                       S.ZONE_CELL, right_key="project_id")
+    wh.overwrite("changed_zones", met.select("project_id").distinct())
+    inserted = run(parcels, buildings, wh.read("changed_zones"), "rerun")
     return inserted.select("capakey", "voorschriften", G.area("geometry").alias("area"))
 
 
+def screen_requested_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Work off the request log: screen each requested zone under its requester's account.
+
+    A zone's request is its earliest analyze request with a known zone and account. Only zones
+    with one are staged. A ground found in several zones goes to the earliest request. New grounds
+    and the zones' residential pieces are stored with the request's account and time; the grounds
+    inserted are returned with their request.
+    """
+    zones = _read(spark, data_dir, "zones")
+    resolved = LK.resolve_requests(_read(spark, data_dir, "project_requests"), zones,
+                                   _read(spark, data_dir, "users"))
+    valid = resolved.filter((F.col("mode_norm") == "analyze") & F.col("project_id").isNotNull()
+                            & F.col("user_id").isNotNull())
+    wh = Warehouse.fresh(spark, "requested")
+    wh.overwrite("requests", valid.groupBy("project_id").agg(
+        F.min(F.struct(F.col("requested_at").alias("created_at"), "request_id",
+                       F.col("user_id").alias("created_by"))).alias("request")))
+    requests = wh.read("requests")
+    SR.load_register(wh, _read(spark, data_dir, "ground_register"))
+    stage_all(spark, data_dir, wh, requests.select("project_id"))
+    parcels, zoning, buildings = staged_tables(wh)
+
+    grounds = S.potential_building_grounds(parcels, zoning, buildings, per_zone=True)
+    asked = (grounds.join(requests, "project_id")
+             .groupBy("capakey", "voorschriften", "geometry").agg(F.min("request").alias("request"))
+             .select("capakey", "voorschriften", "geometry", "request.*"))
+    inserted = SR.insert_grounds(wh, asked, "requested-grounds")
+    pieces = S.residential_zones(zoning, zones).join(requests, "project_id")
+    SR.insert_residential(wh, pieces.select("naam", "hoofdcode", "voorschriften", "geometry",
+                                            "request.*"),
+                          "requested-residential", ["created_at", "request_id"])
+    return inserted.select("request_id", "capakey", "voorschriften",
+                           G.area("geometry").alias("area"), "created_by", "created_at")
+
+
 def quarantine_bad_geometries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each layer split into clean rows and quarantined rows with a reason, both written.
 

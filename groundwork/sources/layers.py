@@ -28,6 +28,13 @@ SCHEMAS: dict[str, T.StructType] = {
         T.StructField("area_declared", T.DoubleType()),
         T.StructField("updated_at", T.TimestampType()),
     ]),
+    "parcel_archive": T.StructType([
+        T.StructField("version_id", T.LongType()),
+        T.StructField("capakey", T.StringType()),
+        T.StructField("geometry", T.BinaryType()),
+        T.StructField("updated_at", T.TimestampType()),
+        T.StructField("replaced_at", T.TimestampType()),
+    ]),
     "zoning": T.StructType([
         T.StructField("hoofdcode", T.StringType()),
         T.StructField("voorschriften", T.StringType()),
@@ -71,7 +78,8 @@ SCHEMAS: dict[str, T.StructType] = {
 }
 
 # Geometry column of each spatial layer.
-GEOMETRY_COLUMN = {"zones": "geometry", "parcels": "geometry", "zoning": "geometry",
+GEOMETRY_COLUMN = {"zones": "geometry", "parcels": "geometry", "parcel_archive": "geometry",
+                   "zoning": "geometry",
                    "buildings": "shape", "ground_register": "geometry"}
 
 SPATIAL_LAYERS = ("zones", "parcels", "zoning", "buildings")

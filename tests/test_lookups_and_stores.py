@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from groundwork.operators import lookups as LK
@@ -9,6 +10,7 @@ from groundwork.sources import staging as ST
 from groundwork.sources import store as SR
 from groundwork.sources.warehouse import Warehouse
 from groundwork.plans import screening as S
+from groundwork.plans.stores import analyze
 from helpers import box, frame
 
 
@@ -94,16 +96,55 @@ def test_staging_replace_and_append(spark):
     assert ST.read_staged(wh, "staged_parcels").filter("project_id = 2").count() == 0
 
 
+def _zones(spark, *ids):
+    return frame(spark, [(i, f"Z{i}", box(0, 0, 100, 100)) for i in ids],
+                 "id long, naam string, geometry string", ["geometry"])
+
+
+def _pieces(spark, *ids):
+    return frame(spark, [(i, "K", box(0, 0, 1, 1)) for i in ids],
+                 "project_id long, capakey string, geometry string", ["geometry"])
+
+
 def test_orphans_block_the_write(spark):
-    zones = frame(spark, [(1, "North", box(0, 0, 100, 100))],
-                  "id long, naam string, geometry string", ["geometry"])
     wh = Warehouse.fresh(spark, "test-orphans")
-    bad = frame(spark, [(5, "K", box(0, 0, 1, 1))],
-                "project_id long, capakey string, geometry string", ["geometry"])
-    try:
-        ST.write_staging(wh, "staged_parcels", bad, zones)
-    except ST.OrphanRows:
-        pass
-    else:
-        raise AssertionError("orphan rows were written")
+    with pytest.raises(ST.OrphanRows):
+        ST.write_staging(wh, "staged_parcels", _pieces(spark, 5), _zones(spark, 1))
     assert ST.read_staged(wh, "staged_parcels").count() == 0
+
+
+def test_kept_orphans_block_the_write_too(spark):
+    wh = Warehouse.fresh(spark, "test-kept-orphans")
+    ST.write_staging(wh, "staged_parcels", _pieces(spark, 1, 2), _zones(spark, 1, 2))
+    with pytest.raises(ST.OrphanRows):
+        ST.write_staging(wh, "staged_parcels", _pieces(spark, 1, 1), _zones(spark, 1), [1])
+    assert ST.read_staged(wh, "staged_parcels").count() == 2
+    ST.write_staging(wh, "staged_parcels", _pieces(spark, 1, 1), _zones(spark, 1), [1, 2])
+    assert [r.project_id for r in ST.read_staged(wh, "staged_parcels").collect()] == [1, 1]
+
+
+def test_a_write_that_stopped_before_its_log_entry_is_not_read(spark):
+    wh = Warehouse.fresh(spark, "test-stopped")
+    ST.write_staging(wh, "staged_parcels", _pieces(spark, 1), _zones(spark, 1))
+    stopped = ST.read_staged(wh, "staged_parcels").selectExpr("*", "1L AS _seq")
+    stopped.write.parquet(wh.path("staged_parcels/stopped"))
+    assert ST.read_staged(wh, "staged_parcels").count() == 1
+    ST.write_staging(wh, "staged_parcels", _pieces(spark, 1), _zones(spark, 1), [1], "append")
+    assert ST.read_staged(wh, "staged_parcels").count() == 2
+
+
+def test_summary_reports_listed_zones_without_rows(spark):
+    wh = Warehouse.fresh(spark, "test-summary")
+    ST.ensure_staging_tables(wh)
+    ST.write_staging(wh, "staged_parcels", _pieces(spark, 1), _zones(spark, 1, 2))
+    out = {(r.layer, r.project_id): r.pieces for r in ST.staging_summary(wh, [1, 2]).collect()}
+    assert out == {("parcels", 1): 1, ("parcels", 2): 0, ("zoning", 1): 0, ("zoning", 2): 0,
+                   ("buildings", 1): 0, ("buildings", 2): 0}
+
+
+def test_analysis_for_an_unknown_login_writes_nothing(spark):
+    wh = Warehouse.fresh(spark, "test-unknown")
+    users = spark.createDataFrame([("u1", "MUNI_ann.lee")], "id string, user_name string")
+    out = analyze(wh, None, None, None, None, users, "No", "One")
+    assert out == {"ground_register": (0, None), "residential_zones": (0, None)}
+    assert not wh.exists("ground_register", SR.REGISTER_SCHEMA)
