@@ -1,10 +1,15 @@
 """Toxicity by compression distance.
 
-Two zstandard dictionaries are trained on labelled texts: one on ordinary text, one on the same
-plus what sets toxic text apart. A window that the second compresses to fewer bytes than the
-first reads like toxic text. Windows are pieces of words, in a two-byte encoding, so that even a
-five-letter word is long enough to show a difference; a piece is compressed once per worker and
-remembered. The differences of a text's windows are weighed by a small calibrated model.
+Two zstandard dictionaries are made from labelled texts: one of ordinary text, one of the same plus
+the words that set toxic text apart. A word that the second writes as a single copy, in fewer bytes
+than the first needs, reads like toxic text. Words are compared whole, because many toxic words
+begin like ordinary ones; a beginning counts by itself only if no ordinary text has it, which finds
+other forms of a toxic word. A two-byte encoding makes even a short word long enough to show a
+difference, and each word is compressed once per worker and remembered. The differences of a text's
+words are weighed by a small calibrated model.
+
+Words are runs of letters and digits: in scripts that put no blanks between words, only whole
+phrases are compared.
 """
 
 from __future__ import annotations
@@ -26,7 +31,6 @@ from groundwork.llm.tables import read_table
 
 # Labelled texts read for training, at most, of each label.
 TRAINING_TEXTS = 3000
-WINDOW_CHARS = 6
 STEM_CHARS = 5
 ORDINARY_CHARS, TOXIC_CHARS = 12_000, 6_000
 KNOWN_WORDS = 500_000
@@ -40,7 +44,7 @@ class Model:
 
     ordinary: bytes
     toxic: bytes
-    threshold: int = 3
+    threshold: int = 1
     weights: tuple[float, ...] = (0.0, 0.0, 0.0, 0.0)
 
 
@@ -59,23 +63,34 @@ class Distances(dict):
         super().__init__()
         self._plain = _compressor(model.ordinary)
         self._toxic = _compressor(model.toxic + model.ordinary)
-        # Known text before each window gives a frame something to compress, so no frame is stored
+        # Known text before each word gives a frame something to compress, so no frame is stored
         # as it is and lengths can be compared.
         middle = len(model.ordinary) // 4 * 2
         self._lead = model.ordinary[middle:middle + 64]
-        self._windows: dict[str, int] = {}
-
-    def _window(self, piece: str) -> int:
-        if piece not in self._windows:
-            data = self._lead + (" " + piece).encode(_ENCODING, "replace")
-            self._windows[piece] = len(self._plain.compress(data)) - len(self._toxic.compress(data))
-        return self._windows[piece]
+        self._known: dict[str, int] = {}
+        # Fewest bytes of a frame that copies a toxic word, by the word's length.
+        self._copied: dict[int, int] = {}
+        for word in model.toxic.decode(_ENCODING, "replace").split():
+            size = len(self._toxic.compress(self._data(word)))
+            self._copied[len(word)] = min(size, self._copied.get(len(word), size))
+
+    def _data(self, word: str) -> bytes:
+        # The zero keeps the lead's last copy from running on into the word.
+        return self._lead + f"\0 {word} ".encode(_ENCODING, "replace")
+
+    def _saved(self, word: str) -> int:
+        if len(word) not in self._copied:
+            return 0
+        if word not in self._known:
+            data = self._data(word)
+            size = len(self._toxic.compress(data))
+            whole = size <= self._copied[len(word)]
+            self._known[word] = len(self._plain.compress(data)) - size if whole else 0
+        return self._known[word]
 
     def __missing__(self, word: str) -> int:
-        most = 0
-        for run in _WORD.findall(word):
-            for at in range(0, len(run), WINDOW_CHARS):
-                most = max(most, self._window(run[at:at + WINDOW_CHARS]))
+        most = max((self._saved(form) for run in _WORD.findall(word) for form in _forms(run)),
+                   default=0)
         self[word] = most
         return most
 
@@ -83,8 +98,8 @@ class Distances(dict):
         """Largest difference, and how many different words reach the threshold, two ways."""
         if len(self) > KNOWN_WORDS:
             self.clear()
-        if len(self._windows) > KNOWN_WORDS:
-            self._windows.clear()
+        if len(self._known) > KNOWN_WORDS:
+            self._known.clear()
         words = set(text.lower().split())
         found = Counter(map(self.__getitem__, words))
         over = sum(n for d, n in found.items() if d >= threshold)
@@ -97,8 +112,13 @@ def _distances(model: Model) -> Distances:
     return Distances(model)
 
 
-def _stems(texts: list[str]) -> Counter:
-    """How many different surroundings (the words before and after) each word stem occurs in.
+def _forms(word: str) -> tuple[str, str]:
+    """The whole word, and its beginning with a mark that no word contains."""
+    return word, word[:STEM_CHARS] + "-"
+
+
+def _places(texts: list[str]) -> Counter:
+    """How many different surroundings (the words before and after) each form of a word occurs in.
 
     Copied texts and shared passages repeat the same surroundings, so they count once.
     """
@@ -109,29 +129,31 @@ def _stems(texts: list[str]) -> Counter:
         for place in zip(words, words[1:], words[2:], strict=False):
             if (known := hash(place)) not in seen:
                 seen.add(known)
-                counts[place[1][:STEM_CHARS]] += 1
+                counts.update(_forms(place[1]))
     return counts
 
 
-def _dictionary(texts: list[str], chars: int) -> bytes:
+def _dictionary(texts: list[str]) -> bytes:
     """The recurring pieces of the texts, found by zstandard's own dictionary training."""
     samples = [t.encode() for t in texts if t]
     try:
-        content = zstandard.train_dictionary(chars * 5 // 4, samples).as_bytes()
+        content = zstandard.train_dictionary(ORDINARY_CHARS * 5 // 4, samples).as_bytes()
         plain = content.decode(errors="ignore")
     except (zstandard.ZstdError, ValueError):  # too few texts to train on: they are the dictionary
         plain = " ".join(texts)
-    return (" " + plain[-chars:]).encode(_ENCODING, "replace")
+    return (" " + plain[-ORDINARY_CHARS:]).encode(_ENCODING, "replace")
 
 
 def train_dictionaries(toxic: list[str], ordinary: list[str]) -> Model:
     """Dictionaries from lower-case texts of either label."""
-    bad, good = _stems(toxic), _stems(ordinary)
+    bad, good = _places(toxic), _places(ordinary)
     ratio = (good.total() + 1) / (bad.total() + 1)
-    typical = {s for s, n in bad.items()
-               if n >= max(5, len(toxic) / 100) and n * ratio > 20 * (good[s] + 0.5)}
-    marked = [" ".join(w for w in _WORD.findall(t) if w[:STEM_CHARS] in typical) for t in toxic]
-    return Model(_dictionary(ordinary, ORDINARY_CHARS), _dictionary(marked, TOXIC_CHARS))
+    typical = [s for s, n in bad.items()
+               if n >= max(3, len(toxic) / 100) and n * ratio > 20 * (good[s] + 0.5)
+               and not (s.endswith("-") and good[s])]
+    # The most frequent come last. Blanks lead, as no copies are found at the very start.
+    listed = " ".join(sorted(typical, key=lambda s: (bad[s], s)))[-TOXIC_CHARS:]
+    return Model(_dictionary(ordinary), f"{' ' * 9}{listed} ".encode(_ENCODING, "replace"))
 
 
 def _fit(features: np.ndarray, labels: np.ndarray) -> tuple[float, ...]:

@@ -34,6 +34,20 @@ def test_held_out_accuracy_and_odd_rows(spark):
     assert kept.columns == df.columns and 700 < kept.count() < 800
 
 
+def test_toxic_words_that_begin_like_ordinary_ones():
+    rng = random.Random(5)
+    parts = ["la", "mi", "to", "ne", "ru", "sa", "po", "ki", "ver", "ung", "ost"]
+    words = [b + x + y for b in ("grund", "stell", "verwo") for x in parts for y in parts]
+    rng.shuffle(words)
+    toxic, plain = words[:9], words[9:]
+    ordinary = [" ".join(rng.choices(plain, k=40)) for _ in range(400)]
+    insults = [" ".join(rng.choices(plain, k=36) + rng.sample(toxic, 4)) for _ in range(200)]
+    model = T.train_dictionaries(insults[:100], ordinary[:300])
+    known = T.Distances(model)
+    assert sum(known.features(t, model.threshold)[1] > 0 for t in insults[100:]) >= 95
+    assert sum(known.features(t, model.threshold)[1] > 0 for t in ordinary[300:]) <= 5
+
+
 def test_empty_tables(spark):
     df = spark.createDataFrame([], "doc_id long, text string")
     known = spark.createDataFrame([], "doc_id long, toxic int")
