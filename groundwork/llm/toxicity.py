@@ -70,7 +70,9 @@ class Distances(dict):
         self._known: dict[str, int] = {}
         # Fewest bytes of a frame that copies a toxic word, by the word's length.
         self._copied: dict[int, int] = {}
-        for word in model.toxic.decode(_ENCODING, "replace").split():
+        listed = model.toxic.decode(_ENCODING, "replace").split()
+        self._begins = {word[:3] for word in listed}
+        for word in listed:
             size = len(self._toxic.compress(self._data(word)))
             self._copied[len(word)] = min(size, self._copied.get(len(word), size))
 
@@ -79,7 +81,8 @@ class Distances(dict):
         return self._lead + f"\0 {word} ".encode(_ENCODING, "replace")
 
     def _saved(self, word: str) -> int:
-        if len(word) not in self._copied:
+        # No copy of a whole toxic word can stand for a word of another length or beginning.
+        if len(word) not in self._copied or word[:3] not in self._begins:
             return 0
         if word not in self._known:
             data = self._data(word)
@@ -194,8 +197,9 @@ def held_out(doc_id: Column | str) -> Column:
 def train(documents: DataFrame, labels: DataFrame, texts: int = TRAINING_TEXTS) -> Model:
     """Learn from at most ``texts`` labelled documents of each label that are not held out.
 
-    Three quarters of them train the dictionaries, the rest calibrate the score. ``labels`` needs
-    doc_id and toxic (1 or 0); rows with other labels are ignored.
+    Three quarters of them train the dictionaries, the rest calibrate the score, which is then
+    corrected for the share of each label that was read, so that it fits the labels as a whole.
+    ``labels`` needs doc_id and toxic (1 or 0); rows with other labels are ignored.
     """
     known = labels.select(F.col("doc_id").alias("_id"), "toxic").filter(~held_out("_id"))
     order = F.xxhash64("_id")
@@ -212,7 +216,10 @@ def train(documents: DataFrame, labels: DataFrame, texts: int = TRAINING_TEXTS)
     if len({r["toxic"] for r in spare}) < 2:
         return Model(model.ordinary, model.toxic, model.threshold, (-2.0, 1.0, 0.5, 0.0))
     table = np.array([tuple(r) for r in spare], float)
-    return Model(model.ordinary, model.toxic, model.threshold, _fit(table[:, 1:], table[:, 0]))
+    first, *others = _fit(table[:, 1:], table[:, 0])
+    sizes = {r["toxic"]: r["count"] for r in known.groupBy("toxic").count().collect()}
+    first += float(np.log(max(sizes[1], texts) / max(sizes[0], texts)))
+    return Model(model.ordinary, model.toxic, model.threshold, (first, *others))
 
 
 def toxicity_scores(documents: DataFrame, model: Model) -> DataFrame:

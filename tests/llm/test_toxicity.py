@@ -48,6 +48,20 @@ def test_toxic_words_that_begin_like_ordinary_ones():
     assert sum(known.features(t, model.threshold)[1] > 0 for t in ordinary[300:]) <= 5
 
 
+def test_scores_fit_the_share_of_toxic_rows_when_few_are_read(spark):
+    rng = random.Random(3)
+    parts = ["the", "ing", "tion", "er", "an", "ou", "re", "st"]
+    rows = []
+    for i in range(3000):
+        words = ["".join(rng.choices(parts, k=2)) for _ in range(20)]
+        if i % 20 == 0:  # half of the toxic texts show no toxic word
+            words[5] = "blorkface"
+        rows.append((i, " ".join(words), int(i % 10 == 0)))
+    df = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    scores = T.toxicity_scores(df, T.train(df, df, texts=200))
+    assert 0.05 < scores.agg({"score": "avg"}).first()[0] < 0.15
+
+
 def test_empty_tables(spark):
     df = spark.createDataFrame([], "doc_id long, text string")
     known = spark.createDataFrame([], "doc_id long, toxic int")
