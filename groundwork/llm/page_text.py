@@ -2,8 +2,10 @@
 
 The words outside article markup of all pages of a host form one stream, and its suffixes are
 sorted by their first ``RUN_WORDS`` words (equal beginnings meet in one group, which is all a
-suffix array is needed for here). Beginnings that occur on two pages mark boilerplate. Page by page
-the words they cover are removed and the unique runs stay. Article markup vouches for its own text:
+suffix array is needed for here). Beginnings that recur on a real share of the host's different pages
+mark boilerplate; equal pages count as one, so copies of a page keep their text, and so do passages
+that a few pages quote. Page by page the words they cover are removed and the other runs stay. On
+hosts of one or two different pages nothing can be told apart. Article markup vouches for its own text:
 a passage that several articles quote is kept, and where a page has such markup nothing outside it
 is main text. Menus, headers, footers, adverts and the like go by their tags and names.
 """
@@ -21,7 +23,9 @@ from pyspark.sql import functions as F
 
 from groundwork.llm.tables import read_table
 
-RUN_WORDS = 5
+RUN_WORDS = 8
+# A run is boilerplate from so many different pages of a host on, and from this share of them.
+LEAST_PAGES, LEAST_SHARE = 3, 0.1
 
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|title|svg|iframe)\b"
@@ -94,21 +98,32 @@ def _runs(words: list[str]) -> Iterator[int]:
         yield int.from_bytes(hashlib.blake2b(run, digest_size=8).digest(), "big", signed=True)
 
 
+def _content(page: str, outside: list[str]) -> int:
+    """A hash that equal pages share: of their words, or of all markup if articles hold some words."""
+    text = page if re.search(r"<(?:article|main)\b", page, re.I) else " ".join(outside)
+    digest = hashlib.blake2b(text.encode("utf-8", "replace"), digest_size=8).digest()
+    return int.from_bytes(digest, "big", signed=True)
+
+
 def _suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The runs of every page, and one row without a run that stands for the page itself."""
     for batch in batches:
-        hosts, pages, runs = [], [], []
+        hosts, pages, contents, runs = [], [], [], []
         for number, host, page in zip(*(batch[c].to_pylist() for c in ("page_id", "host", "html")),
                                       strict=True):
-            own = set(_runs(_all_outside(page or "")))
+            words = _all_outside(page or "")
+            own = [None, *set(_runs(words))]
             hosts += [host] * len(own)
             pages += [number] * len(own)
+            contents += [_content(page or "", words)] * len(own)
             runs += own
-        yield pa.RecordBatch.from_arrays([pa.array(hosts, pa.string()), pa.array(pages, pa.int64()),
-                                          pa.array(runs, pa.int64())], names=["host", "page", "run"])
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(hosts, pa.string()), *(pa.array(c, pa.int64()) for c in (pages, contents, runs))],
+            names=["host", "page", "content", "run"])
 
 
 def main_text(page: str, repeated: set[int]) -> str:
-    """Main text of one page, given the runs it shares with other pages of its host."""
+    """Main text of one page, given the runs that are boilerplate on its host."""
     inside, outside = page_parts(page)
     if inside:
         return inside
@@ -141,9 +156,12 @@ def extract_text(pages: DataFrame) -> DataFrame:
     pages = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", "html")
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[a-zA-Z]+://([^/?#:]+)", 1))
     suffixes = pages.select("page_id", host.alias("host"), "html").mapInArrow(
-        _suffixes, "host string, page long, run long")
-    shared = (suffixes.groupBy("host", "run").agg(F.min("page").alias("_a"), F.max("page").alias("_b"))
-              .filter("_a < _b").select("host", "run"))
+        _suffixes, "host string, page long, content long, run long")
+    spread = (suffixes.groupBy("host", "run").agg(F.count_distinct("content").alias("_pages"))
+              .filter(F.col("_pages") >= LEAST_PAGES))
+    hosts = spread.filter("run is null").select("host", F.col("_pages").alias("_all"))
+    shared = (spread.filter("run is not null").join(hosts, "host")
+              .filter(F.col("_pages") >= LEAST_SHARE * F.col("_all")).select("host", "run"))
     marks = (suffixes.join(shared, ["host", "run"]).groupBy("page")
              .agg(F.collect_set("run").alias("runs")))
     return (pages.join(marks, F.col("page_id") == F.col("page"), "left")

@@ -30,3 +30,14 @@ def test_repeated_runs_go_where_no_markup_tells(spark):
     assert [out[i] for i in range(3)] == [f"page{i} says thing{i} and more{i} on topic{i}"
                                           for i in range(3)]
     assert out[9].startswith("All rights")
+
+
+def test_copies_and_quoted_passages_keep_their_text(spark):
+    quote = "a passage of many words that some pages of the host quote in full length"
+    own = [" ".join(f"word{i}x{k}" for k in range(12)) for i in range(40)]
+    texts = [own[0], own[0], f"{own[1]} {quote}", f"{own[2]} {quote}", f"{quote} {own[3]}", *own[4:]]
+    out = _texts(spark, [(i, f"http://h.x/{i}", FRAME.replace("{}", f"<div>{t}</div>"))
+                         for i, t in enumerate(texts)])
+    assert out == dict(enumerate(texts))
+    copies = [(i, f"http://copy.x/{i}", f"<p>{own[5]}</p>") for i in range(4)]
+    assert set(_texts(spark, copies).values()) == {own[5]}
