@@ -32,12 +32,18 @@ _MARKUP = re.compile(
     r"(?:\"[^\"]*\"|'[^']*'|[^>\"'])*>.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*)>|<[!?][^>]*>", re.S | re.I)
 _NAMES = re.compile(r"""(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
-# Elements, and words in their class, id or role, that never hold main text.
+# Elements, and whole names in their class, id or role, that never hold main text. Parts of a name
+# don't count: has-comments and no-sidebar describe what else is on the page.
 _LEFT_OUT = {"nav", "header", "footer", "aside", "form", "button", "select", "menu", "dialog"}
 _LEFT_OUT_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:nav|navigation|navbar|menu|header|footer|sidebar|aside|ads?|advert\w*|banner|"
+    r"(?:^|\s)(?:nav|navigation|navbar|menu|header|footer|sidebar|aside|ads?|advert\w*|banner|"
     r"promo\w*|sponsor\w*|cookies?|consent|notices?|popup|modal|newsletter|subscribe|comments?|"
-    r"complementary|related|share|social|breadcrumbs?|pagination|contentinfo|search)(?=$|[\s_-])", re.I)
+    r"complementary|related|share|social|breadcrumbs?|pagination|contentinfo|search|"
+    r"(?:site|page|main|top)[_-](?:nav|navigation|menu|header|footer)|cookies?[_-](?:banner|notice|consent)|"
+    r"related[_-](?:posts|articles)|(?:share|social)[_-](?:buttons|links|share)|"
+    r"comments?[_-](?:list|area|section|form))(?=$|\s)", re.I)
+# Elements that hold the main text, whatever they are named.
+_WHOLE = {"html", "body", "main", "article"}
 _INLINE = {"a", "abbr", "b", "bdi", "bdo", "cite", "code", "data", "del", "dfn", "em", "font", "i",
            "ins", "kbd", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup",
            "time", "tt", "u", "var", "wbr"}
@@ -75,7 +81,7 @@ def page_parts(page: str) -> tuple[str, str]:
         elif name not in _VOID:
             names = " ".join(a or b or c for a, b, c in _NAMES.findall(m[4])) if "=" in m[4] else ""
             kind = ("hidden" if name in _LEFT_OUT or name == "head" or
-                    (name != "body" and names and _LEFT_OUT_NAMES.search(names)) else
+                    (name not in _WHOLE and names and _LEFT_OUT_NAMES.search(names)) else
                     "vouched" if name in ("article", "main") or "articleBody" in m[4] else "")
             if kind or name not in _INLINE | {"p", "li"}:
                 open_.append((name, kind))

@@ -41,3 +41,9 @@ def test_copies_and_quoted_passages_keep_their_text(spark):
     assert out == dict(enumerate(texts))
     copies = [(i, f"http://copy.x/{i}", f"<p>{own[5]}</p>") for i in range(4)]
     assert set(_texts(spark, copies).values()) == {own[5]}
+
+
+def test_names_that_only_mention_other_parts_of_the_page():
+    page = ('<html class="no-sidebar"><div class="has-comments"><article class="post comments">text'
+            '<div class="share">me</div><div id="comment-list">me too</div></article></div></html>')
+    assert H.page_parts(page) == ("text", "")
