@@ -45,7 +45,7 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _POWERS[size]
 
 
-def _text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts in a row, and where each text starts and the last ends."""
     texts = texts.cast(pa.large_string()).fill_null("")
     _, offsets, data = texts.buffers()
@@ -53,7 +53,7 @@ def _text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8), ends
 
 
-def _word_hashes(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hash of every word, and the number of words before each text (one more than texts)."""
     is_word = _IS_WORD[data]
     first = is_word.copy()
@@ -77,13 +77,13 @@ def shingle_sets(texts: pa.Array, words: int = 5) -> Iterator[np.ndarray]:
     """
     if not len(texts):
         return
-    data, ends = _text_bytes(texts)
+    data, ends = text_bytes(texts)
     at = 0
     weights = mix(np.arange(1, words + 1, dtype=np.uint64) * _BASE) | np.uint64(1)
     while at < len(texts):
         upto = max(at + 1, int(np.searchsorted(ends, ends[at] + _BLOCK_BYTES, "right")) - 1)
         upto = min(upto, len(texts))
-        hashes, counts = _word_hashes(data[ends[at]:ends[upto]], ends[at:upto + 1] - ends[at])
+        hashes, counts = word_hashes(data[ends[at]:ends[upto]], ends[at:upto + 1] - ends[at])
         n = max(0, len(hashes) - words + 1)
         runs = np.zeros(n, np.uint64)
         for k in range(words):
