@@ -29,7 +29,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from groundwork.llm.tables import read_table, stored
+from groundwork.llm.tables import read_table, rows_per_batch, stored
 
 BYTE_LEVEL = "byte_bpe_50k.json"
 PIECES = "piece_bpe_32k.model"
@@ -41,8 +41,9 @@ HELD_LINKS = 2_000_000
 LANE = 512
 
 # Bytes of text encoded at once, and tokens aligned at once; a longer text is handled alone.
-_BLOCK_BYTES = 4 << 20
-_BLOCK_TOKENS = 1 << 20
+_BLOCK_BYTES = 1 << 20
+_BLOCK_TOKENS = 1 << 18
+_BATCH_ROWS = 1000
 # Both tokenizers start a new token at a single blank between two other characters.
 _BREAK = re.compile(r"(?<=\S) (?=\S)")
 
@@ -241,9 +242,10 @@ def align_tokens(documents: DataFrame, path_a: str, path_b: str, held_links: int
     (the corpus-wide counts of all links, added up). Texts without ids (see ``encode_both``) have zeros
     and empty groups. Repeated rows stay repeated and count each time.
     """
-    tokens = stored(encode_both(documents, path_a, path_b)
-                    .withColumn("_row", F.monotonically_increasing_id()), "token_ids")
-    counts = stored(link_counts(tokens, path_a, path_b), "token_links")
+    with rows_per_batch(documents.sparkSession, _BATCH_ROWS):
+        tokens = stored(encode_both(documents, path_a, path_b)
+                        .withColumn("_row", F.monotonically_increasing_id()), "token_ids")
+        counts = stored(link_counts(tokens, path_a, path_b), "token_links")
     held = counts.orderBy(F.desc("n"), "pair").limit(held_links).select("pair", "n", "best").toArrow()
     held = held.sort_by("pair")
     table = documents.sparkSession.sparkContext.broadcast(
