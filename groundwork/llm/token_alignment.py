@@ -17,6 +17,7 @@ The steps:
 
 from __future__ import annotations
 
+import json
 import os
 import re
 from collections.abc import Iterator
@@ -44,26 +45,34 @@ LANE = 512
 _BLOCK_BYTES = 1 << 20
 _BLOCK_TOKENS = 1 << 18
 _BATCH_ROWS = 1000
+# How byte-level vocabularies of this kind split a text before merging.
+_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 # Both tokenizers start a new token at a single blank between two other characters.
 _BREAK = re.compile(r"(?<=\S) (?=\S)")
 
 
 @lru_cache(maxsize=2)
 def _byte_level(path: str):
-    """The tokenizer, and the bytes of every id."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already uses every core
-    from tokenizers import Tokenizer
+    """The encoding of a byte-level BPE tokenizer file, and the bytes of every id."""
+    import tiktoken
 
-    library = Tokenizer.from_file(path)
-    library.encode_special_tokens = True
+    with open(path, encoding="utf-8") as file:
+        stored_as = json.load(file)
     # Byte-level vocabularies write visible bytes as themselves and the others from U+0100 on.
     visible = [b for b in range(256) if 0x21 <= b <= 0x7E or b >= 0xA1 and b != 0xAD]
     hidden = [b for b in range(256) if b not in visible]
     code = {chr(b): b for b in visible} | {chr(256 + k): b for k, b in enumerate(hidden)}
-    names = [b""] * library.get_vocab_size()
-    for token, number in library.get_vocab().items():
+    vocabulary = stored_as["model"]["vocab"]
+    names = [b""] * (max(vocabulary.values()) + 1)
+    for token, number in vocabulary.items():
         names[number] = bytes(code[c] for c in token)
-    return library, names
+    merges = [m.split(" ") if isinstance(m, str) else m for m in stored_as["model"]["merges"]]
+    if any(vocabulary["".join(m)] != 256 + k for k, m in enumerate(merges)):
+        raise ValueError(f"{path}: ids don't follow the order of the merges")
+    special = {t["id"] for t in stored_as["added_tokens"]}
+    ranks = {name: k for k, name in enumerate(names) if k not in special}
+    return tiktoken.Encoding("byte_level", pat_str=_SPLIT, mergeable_ranks=ranks,
+                             special_tokens={}), names
 
 
 @lru_cache(maxsize=2)
@@ -106,8 +115,7 @@ def _encode_texts(texts: list[str | None], path_a: str, path_b: str) -> list[pa.
     words = [_BREAK.split(t) if t else [] for t in texts]
     sizes = np.array([len(w) for w in words])
     codes, distinct = pd.factorize(np.array([x for w in words for x in w], object))
-    ids_a = [e.ids for e in a.encode_batch_fast([f" {w}" for w in distinct],
-                                                add_special_tokens=False)]
+    ids_a = [a.encode_ordinary(f" {w}") for w in distinct]
     ids_b = b.encode(list(distinct), num_threads=1)
     whole = np.array([b"".join([names_a[k] for k in x]) == b"".join([names_b[k] for k in y])
                       == b" " + w.encode() for w, x, y in zip(distinct, ids_a, ids_b, strict=True)],
