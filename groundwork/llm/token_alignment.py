@@ -303,5 +303,7 @@ def aligned_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     found = align_tokens(read_table(spark, data_dir, "documents"), os.path.join(folder, BYTE_LEVEL),
                          os.path.join(folder, PIECES))
     digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
-    return found.select(F.col("doc_id").cast("long").alias("doc_id"), "n_a", "n_b", "n_groups",
-                        "n_links", "n_best", "count_sum", digest.alias("groups_sha256"))
+    with rows_per_batch(spark, _BATCH_ROWS):
+        return stored(found.select(
+            F.col("doc_id").cast("long").alias("doc_id"), "n_a", "n_b", "n_groups", "n_links",
+            "n_best", "count_sum", digest.alias("groups_sha256")), "token_alignment")
