@@ -139,10 +139,20 @@ def _add_up(table: pa.Table) -> pa.Table:
         schema=_TOTALS)
 
 
-def _rounded(counts: np.ndarray) -> np.ndarray:
-    """Counts with their first three binary digits only, so that few different ones remain."""
-    spare = np.maximum(np.frexp(counts.astype(float))[1] - 3, 0)
-    return counts >> spare << spare
+def pack_counts(counts: tuple[np.ndarray, ...]) -> np.ndarray:
+    """Counts of one token as one number, each by its size and first three binary digits only, so
+    that few different ones remain."""
+    packed = np.zeros(len(counts[0]), np.int64)
+    for c in counts:
+        spare = np.maximum(np.frexp(c.astype(float))[1].astype(np.int64) - 3, 0)
+        packed = packed << 9 | spare << 3 | c >> spare
+    return packed
+
+
+def unpack_counts(packed: np.ndarray) -> list[np.ndarray]:
+    """The three rounded counts behind each number of ``pack_counts``."""
+    codes = [packed >> shift & 511 for shift in (18, 9, 0)]
+    return [(c & 7) << (c >> 3) for c in codes]
 
 
 def frequency_range(counts: np.ndarray) -> np.ndarray:
@@ -209,16 +219,16 @@ def score_texts(documents: DataFrame, training: Column, block_bytes: int = BLOCK
 
     def held_out_counts(table: pa.Table, sent: pa.Table) -> pa.Table:
         counts = _Block(table["text"]).counts(sent, "fit", n_texts[0])
-        rows, times = np.unique(np.stack([_rounded(c) for c in counts]), axis=1, return_counts=True)
-        return pa.Table.from_arrays([*map(pa.array, rows), pa.array(times)],
-                                    ["pair", "before", "own", "times"])
+        packed, times = np.unique(pack_counts(counts), return_counts=True)
+        return pa.Table.from_arrays([pa.array(packed), pa.array(times)], ["counts", "times"])
 
     # Rounded counts leave at most a few hundred thousand different rows for any number of texts.
     held_out = (texts.filter(F.col("_kind") == _LEFT_OUT).groupBy("_block")
                 .cogroup(for_block.filter("fit is not null").groupBy("_block"))
-                .applyInArrow(held_out_counts, "pair long, before long, own long, times long")
-                .groupBy("pair", "before", "own").agg(F.sum("times").alias("times")).toArrow())
-    pair, before, own, times = (held_out[c].to_numpy() for c in held_out.column_names)
+                .applyInArrow(held_out_counts, "counts long, times long")
+                .groupBy("counts").agg(F.sum("times").alias("times")).toArrow())
+    pair, before, own = unpack_counts(held_out["counts"].to_numpy())
+    times = held_out["times"].to_numpy()
     weights = learn_weights(estimates(pair, before, own, size["tokens_fit"], size["words_fit"]),
                             frequency_range(before), times)
     tokens, words = size["tokens_trained"], size["words_trained"]

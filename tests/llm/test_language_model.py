@@ -66,6 +66,13 @@ def test_every_estimate_adds_up_to_one_over_the_vocabulary():
     assert np.allclose(L.estimates(pair, np.full(4, 4), own, 10, 3).sum(axis=0), 1)
 
 
+def test_packed_counts_keep_small_numbers_and_three_digits_of_large_ones():
+    counts = np.array([0, 1, 5, 7, 8, 9, 1023, 2**40 + 1])
+    want = [0, 1, 5, 7, 8, 8, 896, 2**40]
+    packed = L.pack_counts((counts, counts[::-1], counts))
+    assert [c.tolist() for c in L.unpack_counts(packed)] == [want, want[::-1], want]
+
+
 def test_weights_follow_the_estimate_that_predicts_held_out_tokens():
     good = np.array([[0.9, 0.1, 0.01], [0.001, 0.1, 0.01]])
     p = np.concatenate([np.tile(good[0], (500, 1)), np.tile(good[1], (500, 1))])
