@@ -12,6 +12,12 @@ merge join, Patel and DeWitt, SIGMOD 1996):
    duplicate avoidance, Dittrich and Seeger, ICDE 2000);
 5. the exact predicate runs last, in the JVM, on the surviving candidates.
 
+Boxes of more than 16 cells a side would be copied to very many cells; one vertex typed in wrongly can
+span the whole region. They go to coarser grids instead, each with cells 16 times as wide (boxes kept at
+the quadtree level that fits their size, as in the size separation join, Koudas and Sevcik, SIGMOD
+1997), and a pair meets on the grid of its larger box. Small boxes are therefore placed on a coarse grid
+only if the other side has boxes of that size, which is found out by one distributed count.
+
 When one side is small (its cell rows counted against a limit), only its key and box are
 broadcast and its geometry is joined back by key, so a large polygon is never copied per cell.
 Otherwise both sides shuffle on the cell and adaptive execution splits dense cells.
@@ -49,74 +55,146 @@ def with_box(df: DataFrame, geometry_col: str, prefix: str) -> DataFrame:
               .drop(b))
 
 
-def explode_cells(df: DataFrame, prefix: str, cell_size: float) -> DataFrame:
+def explode_cells(df: DataFrame, prefix: str, cell_size: float | Column) -> DataFrame:
     """One row per grid cell covered by the row's box, as <prefix>cx, <prefix>cy."""
-    s = float(cell_size)
+    s = cell_size if isinstance(cell_size, Column) else float(cell_size)
     return (df.withColumn(f"{prefix}cx", F.explode(F.sequence(
                 F.floor(F.col(f"{prefix}x0") / s), F.floor(F.col(f"{prefix}x1") / s))))
               .withColumn(f"{prefix}cy", F.explode(F.sequence(
                 F.floor(F.col(f"{prefix}y0") / s), F.floor(F.col(f"{prefix}y1") / s)))))
 
 
+# Cells a side that a box covers at most (and one more) before it goes to the next coarser grid, which
+# is also how many times wider the next grid's cells are.
+GRID_STEP = 16
+
+# The coarsest grid; boxes of over 100,000 km still fit it at cells of a metre.
+_COARSEST = 7
+
+
+def _grid(prefix: str, cell_size: float) -> Column:
+    """Number of the grid that fits the row's box; 0 has cells of ``cell_size``."""
+    wide = F.greatest(F.col(f"{prefix}x1") - F.col(f"{prefix}x0"),
+                      F.col(f"{prefix}y1") - F.col(f"{prefix}y0"))
+    fits_in = [wide > float(cell_size) * GRID_STEP ** (k + 1) for k in range(_COARSEST)]
+    return sum((c.cast("int") for c in fits_in), F.lit(0))
+
+
+def _side(grid: Column, cell_size: float) -> Column:
+    return F.pow(F.lit(float(GRID_STEP)), grid) * float(cell_size)
+
+
+def _place(df: DataFrame, prefix: str, cell_size: float, others: Sequence[int], left: bool
+           ) -> DataFrame:
+    """Rows per cell on the row's own grid and on every coarser grid in ``others``.
+
+    <prefix>k names the grid and which side's box is at home on it, so that rows placed on a grid
+    only for the other side's large boxes never meet each other there.
+    """
+    own = F.col(f"{prefix}g")
+
+    def spot(grid: Column, home: int) -> Column:
+        return F.struct(grid.alias("g"), F.lit(home).alias("home"))
+
+    if left and max(others, default=0) == 0:
+        spread = df.withColumn("_spot", spot(own, 0))
+    else:
+        # Home 0: the left box is at home (the right one may be too). Home 1: only the right one is.
+        away = F.transform(F.filter(F.array(*map(F.lit, others)), lambda g: g > own),
+                           lambda g: spot(g, int(left)))
+        at_home = F.array(spot(own, 0))
+        if not left:
+            at_home = F.when(own > 0, F.array(spot(own, 0), spot(own, 1))).otherwise(at_home)
+        spread = df.withColumn("_spot", F.explode(F.concat(at_home, away)))
+    cells = explode_cells(spread, prefix, _side(F.col("_spot")["g"], cell_size))
+    return cells.withColumn(f"{prefix}k", F.col("_spot")["g"] * 2 + F.col("_spot")["home"]).drop(
+        "_spot")
+
+
 def _cell_count(prefix: str, cell_size: float) -> Column:
-    """How many cells explode_cells gives a row."""
-    x0, y0, x1, y1 = (F.floor(F.col(f"{prefix}{c}") / float(cell_size))
-                      for c in ("x0", "y0", "x1", "y1"))
-    return (x1 - x0 + 1) * (y1 - y0 + 1)
+    """How many cells a row is placed in when it is copied to all coarser grids, at most."""
+    side = _side(F.col(f"{prefix}g"), cell_size)
+    x0, y0, x1, y1 = (F.floor(F.col(f"{prefix}{c}") / side) for c in ("x0", "y0", "x1", "y1"))
+    twice = F.when(F.col(f"{prefix}g") > 0, 2).otherwise(1)
+    return (x1 - x0 + 1) * (y1 - y0 + 1) * twice + 4 * _COARSEST
 
 
-def _cell_condition(cell_size: float) -> Column:
-    s = float(cell_size)
+def _boxes_meet() -> Column:
     lx0, ly0, lx1, ly1 = (F.col(f"_l{c}") for c in ("x0", "y0", "x1", "y1"))
     rx0, ry0, rx1, ry1 = (F.col(f"_r{c}") for c in ("x0", "y0", "x1", "y1"))
-    return ((F.col("_lcx") == F.col("_rcx")) & (F.col("_lcy") == F.col("_rcy"))
-            & (lx0 <= rx1) & (rx0 <= lx1) & (ly0 <= ry1) & (ry0 <= ly1)
-            & (F.floor(F.greatest(lx0, rx0) / s) == F.col("_lcx"))
-            & (F.floor(F.greatest(ly0, ry0) / s) == F.col("_lcy")))
+    return (lx0 <= rx1) & (rx0 <= lx1) & (ly0 <= ry1) & (ry0 <= ly1)
+
+
+def _cell_condition(cell_size: float | Column) -> Column:
+    """Same cell, boxes that meet, and their overlap's lower left corner in this cell."""
+    s = cell_size if isinstance(cell_size, Column) else float(cell_size)
+    return ((F.col("_lcx") == F.col("_rcx")) & (F.col("_lcy") == F.col("_rcy")) & _boxes_meet()
+            & (F.floor(F.greatest("_lx0", "_rx0") / s) == F.col("_lcx"))
+            & (F.floor(F.greatest("_ly0", "_ry0") / s) == F.col("_lcy")))
+
+
+_HELPERS = tuple(f"_{side}{c}" for side in "lr" for c in ("x0", "y0", "x1", "y1", "cx", "cy", "g", "k"))
 
 
-_HELPERS = ("_lx0", "_ly0", "_lx1", "_ly1", "_lcx", "_lcy",
-            "_rx0", "_ry0", "_rx1", "_ry1", "_rcx", "_rcy")
+def _grids(boxed: DataFrame, prefix: str) -> list[int]:
+    """The grids on which a side has boxes at home: a handful of numbers for any table."""
+    return sorted(r[0] for r in boxed.select(f"{prefix}g").distinct().collect())
 
 
 def box_pairs(left: DataFrame, right: DataFrame, left_geom: str, right_geom: str,
               cell_size: float, right_key: str | None = None,
-              broadcast_limit: int = BROADCAST_CELL_ROWS) -> DataFrame:
+              broadcast_limit: int = BROADCAST_CELL_ROWS, any_size: bool = False) -> DataFrame:
     """All pairs of rows whose closed bounding boxes overlap, each pair once.
 
     Column names of the two sides must be disjoint. ``right_key``, when given, must identify right
     rows uniquely; it allows broadcasting only the right side's keys and boxes after a size check.
+    Boxes of any size are taken on that way, and with ``any_size`` on the other way too, at the
+    price of reading both sides once more to learn which sizes there are. Without it, both sides
+    should have boxes of up to some hundred cells a side.
     """
-    lcells = explode_cells(with_box(left, left_geom, "_l"), "_l", cell_size)
-    rboxed = with_box(right, right_geom, "_r")
+    lboxed = with_box(left, left_geom, "_l").withColumn("_lg", _grid("_l", cell_size))
+    rboxed = with_box(right, right_geom, "_r").withColumn("_rg", _grid("_r", cell_size))
+    same = _cell_condition(_side(F.shiftright("_lk", 1), cell_size)) & (F.col("_lk") == F.col("_rk"))
     if right_key is not None:
-        cells, size = rboxed.agg(F.sum(_cell_count("_r", cell_size)),
-                                 F.sum(F.octet_length(right_geom))).first()
-        if (cells or 0) <= broadcast_limit:
-            rcells = explode_cells(
-                rboxed.select(F.col(right_key).alias("_rkey"), "_rx0", "_ry0", "_rx1", "_ry1"),
-                "_r", cell_size)
-            pairs = lcells.join(F.broadcast(rcells), _cell_condition(cell_size))
-            rows = rboxed.drop("_rx0", "_ry0", "_rx1", "_ry1")
-            rows = F.broadcast(rows) if (size or 0) <= BROADCAST_GEOMETRY_BYTES else rows
-            pairs = pairs.join(rows, F.col("_rkey") == F.col(right_key)).drop("_rkey")
+        sizes = rboxed.groupBy("_rg").agg(F.sum(_cell_count("_r", cell_size)).alias("cells"),
+                                          F.sum(F.octet_length(right_geom)).alias("bytes")).collect()
+        if sum(r["cells"] for r in sizes) <= broadcast_limit:
+            boxes = rboxed.select(F.col(right_key).alias("_rkey"), "_rx0", "_ry0", "_rx1", "_ry1",
+                                  "_rg")
+            rcells = _place(boxes, "_r", cell_size, range(_COARSEST + 1), False)
+            lcells = _place(lboxed, "_l", cell_size, sorted(r["_rg"] for r in sizes) or [0], True)
+            pairs = lcells.join(F.broadcast(rcells), same)
+            rows = rboxed.drop("_rx0", "_ry0", "_rx1", "_ry1", "_rg")
+            small = sum(r["bytes"] or 0 for r in sizes) <= BROADCAST_GEOMETRY_BYTES
+            pairs = pairs.join(F.broadcast(rows) if small else rows,
+                               F.col("_rkey") == F.col(right_key)).drop("_rkey")
             return pairs.drop(*_HELPERS)
-    rcells = explode_cells(rboxed, "_r", cell_size)
-    return lcells.join(rcells, _cell_condition(cell_size)).drop(*_HELPERS)
+    if any_size or right_key is not None:
+        lgrids, rgrids = _grids(lboxed, "_l"), _grids(rboxed, "_r")
+        if max(lgrids + rgrids, default=0) > 0:
+            return (_place(lboxed, "_l", cell_size, rgrids, True)
+                    .join(_place(rboxed, "_r", cell_size, lgrids, False), same).drop(*_HELPERS))
+    return (explode_cells(lboxed, "_l", cell_size)
+            .join(explode_cells(rboxed, "_r", cell_size), _cell_condition(cell_size))
+            .drop(*_HELPERS))
 
 
 def spatial_join(left: DataFrame, right: DataFrame, left_geom: str = "geometry",
                  right_geom: str = "shape", cell_size: float = 50.0,
-                 right_key: str | None = None) -> DataFrame:
-    """Inner join of rows whose geometries intersect as closed point sets (touching counts)."""
-    pairs = box_pairs(left, right, left_geom, right_geom, cell_size, right_key)
+                 right_key: str | None = None, any_size: bool = False) -> DataFrame:
+    """Inner join of rows whose geometries intersect as closed point sets (touching counts).
+
+    ``any_size`` as in ``box_pairs``: for layers that may hold boxes of hundreds of cells a side.
+    """
+    pairs = box_pairs(left, right, left_geom, right_geom, cell_size, right_key, any_size=any_size)
     return pairs.filter(G.intersects(left_geom, right_geom))
 
 
 def matched_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], left_geom: str,
-                 right_geom: str, cell_size: float, right_key: str | None = None) -> DataFrame:
+                 right_geom: str, cell_size: float, right_key: str | None = None,
+                 any_size: bool = False) -> DataFrame:
     """Distinct values of ``keys`` of left rows that intersect at least one right row."""
-    pairs = spatial_join(left, right, left_geom, right_geom, cell_size, right_key)
+    pairs = spatial_join(left, right, left_geom, right_geom, cell_size, right_key, any_size)
     return pairs.select(*keys).dropDuplicates()
 
 
@@ -139,7 +217,8 @@ def spatial_semi_join(left: DataFrame, right: DataFrame, keys: Sequence[str],
 
 def spatial_anti_join(left: DataFrame, right: DataFrame, keys: Sequence[str],
                       left_geom: str = "geometry", right_geom: str = "shape",
-                      cell_size: float = 50.0, right_key: str | None = None) -> DataFrame:
+                      cell_size: float = 50.0, right_key: str | None = None,
+                      any_size: bool = False) -> DataFrame:
     """Left rows that intersect no right row, touching included.
 
     Anti-joining cell by cell would be wrong (a row survives through any cell that lacks the
@@ -147,7 +226,7 @@ def spatial_anti_join(left: DataFrame, right: DataFrame, keys: Sequence[str],
     are then anti-joined on those keys. ``keys`` must identify left rows up to exact copies,
     which share their geometry and therefore their outcome; nulls in keys compare equal.
     """
-    m = matched_keys(left, right, keys, left_geom, right_geom, cell_size, right_key)
+    m = matched_keys(left, right, keys, left_geom, right_geom, cell_size, right_key, any_size)
     m = m.select(*[F.col(k).alias(f"_m_{k}") for k in keys])
     return left.join(m, _null_safe_on(left, m, keys), "left_anti")
 

@@ -118,7 +118,7 @@ def spatial_join(spark: SparkSession, data_dir: str) -> DataFrame:
     buildings = (_read(spark, data_dir, "buildings").filter(FL.usable("shape"))
                  .select("oidn", "loaded_at", "shape"))
     pairs = join(parcels.select("capakey", "geometry"), buildings, "geometry", "shape",
-                 S.FINE_CELL)
+                 S.FINE_CELL, any_size=True)
     return pairs.select("capakey", "oidn", "loaded_at",
                         (F.substring(G.relate("geometry", "shape"), 1, 1) == "F")
                         .alias("touch_only"))
@@ -130,5 +130,5 @@ def spatial_anti_join(spark: SparkSession, data_dir: str) -> DataFrame:
     parcels = _read(spark, data_dir, "parcels").filter(FL.usable("geometry"))
     buildings = _read(spark, data_dir, "buildings").filter(FL.usable("shape")).select("shape")
     keys = ["capakey", "geometry", "area_declared", "updated_at"]
-    kept = anti(parcels, buildings, keys, "geometry", "shape", S.FINE_CELL)
+    kept = anti(parcels, buildings, keys, "geometry", "shape", S.FINE_CELL, any_size=True)
     return kept.select("capakey", G.area("geometry").alias("area"))

@@ -94,3 +94,29 @@ def test_plan_has_no_nested_loop_or_cartesian(spark, sides):
     assert "CartesianProduct" not in plan
     assert "BroadcastNestedLoopJoin" not in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+@pytest.mark.parametrize("key", [None, "rid"])
+def test_stray_vertices_and_dense_spots_equal_brute_force(spark, key):
+    """Boxes from a tenth of a metre to the whole region; many small ones in one spot."""
+    rng = random.Random(9)
+
+    def side(n, first):
+        rows = [(first + i, box(x := rng.random() * 5, y := rng.random() * 5, x + 0.1, y + 0.1))
+                for i in range(n)]
+        for width in (30, 900, 20_000, 1_000_000):
+            for _ in range(4):
+                x, y = rng.uniform(-width, 5), rng.uniform(-width, 5)
+                # A thin triangle: one vertex far away from the others.
+                rows.append((first + len(rows), f"POLYGON(({x} {y},{x + 2} {y},{x + width} "
+                                                f"{y + width},{x} {y}))"))
+        return rows
+
+    left = spark.createDataFrame(side(150, 0), "lid long, lw string").select(
+        "lid", G.from_text("lw").alias("lg"))
+    right = spark.createDataFrame(side(150, 1000), "rid long, rw string").select(
+        "rid", G.from_text("rw").alias("rg"))
+    found = spatial_join(left, right, "lg", "rg", 1.0, key, any_size=True)
+    got = sorted((r.lid, r.rid) for r in found.select("lid", "rid").collect())
+    assert got == brute_force(left, right)
+    assert any(l % 1000 >= 150 and r % 1000 >= 150 for l, r in got)
