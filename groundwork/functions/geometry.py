@@ -55,6 +55,7 @@ _FUNCTIONS: dict[str, tuple[str, T.DataType]] = {
     "gw_centroid": ("Centroid", T.ArrayType(T.DoubleType())),
     "gw_widen": ("Widen", T.BinaryType()),
     "gw_boundary_within": ("BoundaryWithin", T.DoubleType()),
+    "gw_distance": ("Distance", T.DoubleType()),
     "gw_length": ("Length", T.DoubleType()),
     "gw_from_text": ("FromText", T.BinaryType()),
     "gw_as_text": ("AsText", T.StringType()),
@@ -245,6 +246,10 @@ def boundary_within(a: Column | str, b: Column | str) -> Column:
     return _call("gw_boundary_within", a, b)
 
 
+def distance(a: Column | str, b: Column | str) -> Column:
+    return _call("gw_distance", a, b)
+
+
 def length(g: Column | str) -> Column:
     return _call("gw_length", g)
 

@@ -143,16 +143,23 @@ def _grids(boxed: DataFrame, prefix: str) -> list[int]:
 
 def box_pairs(left: DataFrame, right: DataFrame, left_geom: str, right_geom: str,
               cell_size: float, right_key: str | None = None,
-              broadcast_limit: int = BROADCAST_CELL_ROWS, any_size: bool = False) -> DataFrame:
+              broadcast_limit: int = BROADCAST_CELL_ROWS, any_size: bool = False,
+              reach: float = 0.0) -> DataFrame:
     """All pairs of rows whose closed bounding boxes overlap, each pair once.
 
+    With ``reach``, left boxes are widened by that much on every side first.
+
     Column names of the two sides must be disjoint. ``right_key``, when given, must identify right
     rows uniquely; it allows broadcasting only the right side's keys and boxes after a size check.
     Boxes of any size are taken on that way, and with ``any_size`` on the other way too, at the
     price of reading both sides once more to learn which sizes there are. Without it, both sides
     should have boxes of up to some hundred cells a side.
     """
-    lboxed = with_box(left, left_geom, "_l").withColumn("_lg", _grid("_l", cell_size))
+    lboxed = with_box(left, left_geom, "_l")
+    if reach:
+        lboxed = lboxed.withColumns({f"_l{c}": F.col(f"_l{c}") + (reach if c[1] == "1" else -reach)
+                                     for c in ("x0", "y0", "x1", "y1")})
+    lboxed = lboxed.withColumn("_lg", _grid("_l", cell_size))
     rboxed = with_box(right, right_geom, "_r").withColumn("_rg", _grid("_r", cell_size))
     same = _cell_condition(_side(F.shiftright("_lk", 1), cell_size)) & (F.col("_lk") == F.col("_rk"))
     if right_key is not None:
