@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from groundwork.functions import geometry as G
 from groundwork.operators import filters as FL
+from groundwork.operators.periods import merge_periods
 from groundwork.operators.proximity import nearest_features
+from groundwork.operators.spatial import group_matches
 from groundwork.plans import screening as S
 from groundwork.plans.jobs import _read, staged_clips
 from groundwork.plans.reviews import NOISE_DISTANCE
@@ -32,3 +34,42 @@ def nearest_footprint_to_grounds(spark: SparkSession, data_dir: str) -> DataFram
         "capakey", "voorschriften", "area", box[0].alias("xmin"), box[1].alias("ymin"),
         F.when(F.col("distance") <= NOISE_DISTANCE, 0.0).otherwise(F.col("distance"))
         .alias("distance"), "oidn")
+
+
+def parcel_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every parcel shape with the time it was in force: capakey, geometry, since, until.
+
+    ``until`` is null for the shapes of today. Archived versions that end before they begin were
+    never in force.
+    """
+    now = _read(spark, data_dir, "parcels").select(
+        "capakey", "geometry", F.col("updated_at").alias("since"),
+        F.lit(None).cast("timestamp").alias("until"))
+    earlier = _read(spark, data_dir, "parcel_archive").select(
+        "capakey", "geometry", F.col("updated_at").alias("since"), F.col("replaced_at").alias("until"))
+    return now.unionByName(earlier.filter(F.col("until") > F.col("since")))
+
+
+def ground_vacancy_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each parcel held a building ground, through all redrawn boundaries and new footprints.
+
+    A piece of a parcel version is vacant from the day the version came into force until it is
+    replaced or the first footprint on or against it was surveyed, whichever comes first. The
+    periods of a parcel's pieces are then merged. Streets and parcels without a key are left out.
+    """
+    zones = _read(spark, data_dir, "zones")
+    span = ["capakey", "since", "until"]
+    versions = parcel_versions(spark, data_dir).filter(F.col("capakey") != FL.PLACEHOLDER_CAPAKEY)
+    zoning = S.clip_to_zones(_read(spark, data_dir, "zoning"), zones, "geometry",
+                             ["hoofdcode", "voorschriften"])
+    built = S.clip_to_zones(_read(spark, data_dir, "buildings"), zones, "shape", ["measured_on"])
+    pieces = group_matches(
+        S.overlay_candidates(S.clip_to_zones(versions, zones, "geometry", span), zoning, keep=span),
+        built.withColumnRenamed("geometry", "_bgeom"), [*span, "geometry"], "geometry", "_bgeom",
+        S.FINE_CELL, [F.min("measured_on").alias("_built")])
+    # Midnight UTC, whatever the session's time zone.
+    built_at = F.timestamp_seconds(F.unix_date("_built").cast("long") * 86_400)
+    vacant = pieces.select("capakey", "since", F.least("until", built_at).alias("until"))
+    merged = merge_periods(vacant, "capakey", "since", "until")
+    return merged.select("capakey", F.col("since").alias("vacant_from"),
+                         F.col("until").alias("vacant_until"))

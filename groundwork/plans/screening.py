@@ -71,17 +71,18 @@ def stage_layers(buildings: DataFrame, zoning: DataFrame, parcels: DataFrame,
 
 def overlay_intersection(staged_parcels: DataFrame, staged_zoning: DataFrame,
                          codes: Sequence[str] = RESIDENTIAL_CODES,
-                         cell_size: float = OVERLAY_CELL) -> DataFrame:
+                         cell_size: float = OVERLAY_CELL,
+                         keep: Sequence[str] = ("capakey",)) -> DataFrame:
     """Staged parcel pieces overlaid with staged residential zoning, one row per meeting pair.
 
     Left: valid, non-empty parcel pieces. Right: residential zoning pieces. Zone ids are not
     compared, so pieces staged for overlapping zones also pair. The shared piece is repaired if
-    invalid. Columns: parcel_project_id, zoning_project_id, capakey, hoofdcode, voorschriften,
-    geometry.
+    invalid. Columns: parcel_project_id, zoning_project_id, the parcel columns in ``keep``, hoofdcode,
+    voorschriften, geometry.
     """
     left = (staged_parcels.filter(usable("geometry"))
             .select(F.col("project_id").alias("parcel_project_id"),
-                    "capakey", F.col("geometry").alias("_pgeom")))
+                    *keep, F.col("geometry").alias("_pgeom")))
     right = (filter_residential(staged_zoning, codes)
              .select(F.col("project_id").alias("zoning_project_id"),
                      "hoofdcode", "voorschriften", F.col("geometry").alias("_zgeom")))
@@ -92,20 +93,22 @@ def overlay_intersection(staged_parcels: DataFrame, staged_zoning: DataFrame,
 
 def overlay_candidates(staged_parcels: DataFrame, staged_zoning: DataFrame,
                        codes: Sequence[str] = RESIDENTIAL_CODES, min_area: float | None = 300.0,
-                       per_zone: bool = False, area_filter: Column | None = None) -> DataFrame:
+                       per_zone: bool = False, area_filter: Column | None = None,
+                       keep: Sequence[str] = ("capakey",)) -> DataFrame:
     """Overlay pieces in canonical multi form, before they are made distinct.
 
     With ``min_area`` only pieces strictly larger are kept; ``area_filter`` is any other test on
-    the ``area`` column. Columns: [project_id,] capakey, voorschriften, geometry, area.
+    the ``area`` column. Columns: [project_id,] the parcel columns in ``keep``, voorschriften,
+    geometry, area.
     """
-    cands = overlay_intersection(staged_parcels, staged_zoning, codes)
+    cands = overlay_intersection(staged_parcels, staged_zoning, codes, keep=keep)
     cands = cands.withColumn("area", G.area("geometry"))
     if min_area is not None:
         cands = cands.filter(F.col("area") > F.lit(float(min_area)))
     if area_filter is not None:
         cands = cands.filter(area_filter)
     zone = [F.col("parcel_project_id").alias("project_id")] if per_zone else []
-    return cands.select(*zone, "capakey", "voorschriften",
+    return cands.select(*zone, *keep, "voorschriften",
                         G.canonical(G.multi("geometry")).alias("geometry"), "area")
 
 
