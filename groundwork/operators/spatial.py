@@ -45,8 +45,15 @@ def fits(df: DataFrame, max_rows: int) -> bool:
     return df.count() <= max_rows
 
 
-def with_box(df: DataFrame, geometry_col: str, prefix: str) -> DataFrame:
-    """Add the four box columns <prefix>x0, y0, x1, y1; rows without a box are dropped."""
+def with_box(df: DataFrame, geometry_col: str | Sequence[str], prefix: str) -> DataFrame:
+    """Add the four box columns <prefix>x0, y0, x1, y1; rows without a box are dropped.
+
+    A layer that already has its boxes can name their four columns instead of a geometry.
+    """
+    if not isinstance(geometry_col, str):
+        named = zip(("x0", "y0", "x1", "y1"), geometry_col, strict=True)
+        return (df.filter(F.col(geometry_col[0]).isNotNull())
+                  .withColumns({f"{prefix}{c}": F.col(have) for c, have in named}))
     b = f"{prefix}bounds"
     return (df.withColumn(b, G.bounds(geometry_col))
               .filter(F.col(b).isNotNull())
@@ -141,7 +148,7 @@ def _grids(boxed: DataFrame, prefix: str) -> list[int]:
     return sorted(r[0] for r in boxed.select(f"{prefix}g").distinct().collect())
 
 
-def box_pairs(left: DataFrame, right: DataFrame, left_geom: str, right_geom: str,
+def box_pairs(left: DataFrame, right: DataFrame, left_geom: str | Sequence[str], right_geom: str,
               cell_size: float, right_key: str | None = None,
               broadcast_limit: int = BROADCAST_CELL_ROWS, any_size: bool = False,
               reach: float = 0.0) -> DataFrame:

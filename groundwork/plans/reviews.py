@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from groundwork.functions import geometry as G
 from groundwork.operators import filters as FL
+from groundwork.operators import lookups as LK
+from groundwork.operators.similar_text import closest_texts
 from groundwork.operators.spatial import group_matches, spatial_join
 from groundwork.plans import screening as S
 from groundwork.plans.jobs import _read, staged_clips
@@ -198,3 +200,20 @@ def ground_street_frontage(spark: SparkSession, data_dir: str) -> DataFrame:
     return grounds.join(beside, same, "left").select(
         "capakey", "voorschriften", "area", box[0].alias("xmin"), box[1].alias("ymin"),
         F.coalesce("frontage", F.lit(0.0)).alias("frontage"))
+
+
+def suggest_name_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For requested zone names and logins that match nothing exactly, the stored ones most like them."""
+    requests = _read(spark, data_dir, "project_requests")
+    people = requests.select("first_name", "last_name").unionByName(
+        _read(spark, data_dir, "people").select("first_name", "last_name"))
+
+    def names(kind: str, df: DataFrame, name) -> DataFrame:
+        return df.select(F.lit(kind).alias("kind"), name.alias("entered"))
+
+    entered = names("zone", requests, F.col("naam")).unionByName(
+        names("login", people, LK.login_of("first_name", "last_name")))
+    stored = names("zone", _read(spark, data_dir, "zones"), F.col("naam")).unionByName(
+        names("login", _read(spark, data_dir, "users"), F.col("user_name")))
+    unknown = entered.distinct().join(stored, ["kind", "entered"], "left_anti")
+    return closest_texts(unknown, stored, "entered", ["kind"])

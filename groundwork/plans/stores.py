@@ -18,11 +18,12 @@ from pyspark.sql import types as T
 from groundwork.functions import geometry as G
 from groundwork.operators import filters as FL
 from groundwork.operators import lookups as LK
-from groundwork.operators.spatial import spatial_join
+from groundwork.operators.spatial import box_pairs, spatial_join
 from groundwork.plans import screening as S
 from groundwork.plans.jobs import _read, stage_all, staged_clips, staged_tables
 from groundwork.sources import staging as ST
 from groundwork.sources import store as SR
+from groundwork.sources.located import BOX, write_located
 from groundwork.sources.warehouse import Warehouse
 
 # Statement time used by the jobs below, so that their stored rows are reproducible.
@@ -408,3 +409,31 @@ def register_vs_fresh_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return statuses.join(counted, "status", "left").select(
         "status", F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"),
         F.coalesce("area", F.lit(0.0)).alias("area"))
+
+
+def _fingerprint(df: DataFrame) -> tuple:
+    """Equal for tables that hold the same rows equally often, in any order."""
+    row = F.xxhash64(*df.columns)
+    return tuple(df.agg(F.count(F.lit(1)), F.sum(row.cast("decimal(38,0)")), F.bit_xor(row)).first())
+
+
+def write_layers_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the source layers with nearby rows together; rows that each zone's screening may need.
+
+    Once written this way, ``groundwork.sources.located.read_near`` reads the surroundings of one zone
+    without touching the rest of the layer. What was written is compared with the input first.
+    """
+    wh = Warehouse.fresh(spark, "located")
+    zones = S.zone_geometries(_read(spark, data_dir, "zones"))
+    counts = None
+    for name in ("buildings", "zoning", "parcels"):
+        layer = _read(spark, data_dir, name)
+        write_located(wh, name, layer)
+        written = wh.read(name)
+        if _fingerprint(written.select(*layer.columns)) != _fingerprint(layer):
+            raise RuntimeError(f"{name}: the rows written differ from the rows read")
+        near = (box_pairs(written.select(*BOX), zones, BOX, "_zone", S.ZONE_CELL, "project_id")
+                .groupBy("project_id").agg(F.count(F.lit(1)).alias("rows"))
+                .select(F.lit(name).alias("layer"), "project_id", "rows"))
+        counts = near if counts is None else counts.unionByName(near)
+    return counts
