@@ -5,6 +5,8 @@ Each job takes a session and the folder of input tables and returns a DataFrame.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,10 +14,11 @@ from groundwork.functions import geometry as G
 from groundwork.operators import filters as FL
 from groundwork.operators.periods import merge_periods
 from groundwork.operators.proximity import nearest_features
-from groundwork.operators.spatial import group_matches
+from groundwork.operators.spatial import box_pairs, group_matches, spatial_join
 from groundwork.plans import screening as S
 from groundwork.plans.jobs import _read, staged_clips
-from groundwork.plans.reviews import NOISE_DISTANCE
+from groundwork.plans.reviews import NOISE_AREA, NOISE_DISTANCE
+from groundwork.sources.warehouse import Warehouse
 
 
 def nearest_footprint_to_grounds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,3 +76,76 @@ def ground_vacancy_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     merged = merge_periods(vacant, "capakey", "since", "until")
     return merged.select("capakey", F.col("since").alias("vacant_from"),
                          F.col("until").alias("vacant_until"))
+
+
+def _screen(spark: SparkSession, data_dir: str, parcels: DataFrame, buildings: DataFrame) -> DataFrame:
+    """Building grounds for the given state of the parcels and buildings."""
+    staged = S.stage_layers(buildings, _read(spark, data_dir, "zoning"), parcels,
+                            _read(spark, data_dir, "zones"))
+    return S.potential_building_grounds(staged["parcels"], staged["zoning"], staged["buildings"])
+
+
+def _near(layer: DataFrame, geometry_col: str, shapes: DataFrame) -> DataFrame:
+    """Distinct rows of a layer whose box meets the box of one of the shapes (column ``_shape``)."""
+    return (box_pairs(layer, shapes, geometry_col, "_shape", S.ZONE_CELL, any_size=True)
+            .select(*layer.columns).distinct())
+
+
+def _without_same(grounds: DataFrame, others: DataFrame) -> DataFrame:
+    """Grounds of which no other one has the same key, regulations and land."""
+    other = others.select(F.col("capakey").alias("_k"), F.col("voorschriften").alias("_v"),
+                          F.col("geometry").alias("_g"), F.col("area").alias("_a"))
+    shared = G.intersection_area("geometry", "_g")
+    same = (spatial_join(grounds, other, "geometry", "_g", S.FINE_CELL)
+            .filter(F.col("capakey").eqNullSafe(F.col("_k"))
+                    & F.col("voorschriften").eqNullSafe(F.col("_v"))
+                    & (F.col("area") + F.col("_a") - 2 * shared <= NOISE_AREA))
+            .select(F.col("_ground").alias("_same")).distinct())
+    return grounds.join(same, F.col("_ground") == F.col("_same"), "left_anti")
+
+
+def update_building_grounds(
+        spark: SparkSession, data_dir: str,
+        since: dt.datetime = dt.datetime(2025, 7, 1, tzinfo=dt.timezone.utc)) -> DataFrame:
+    """Bring an earlier screening up to date; the building grounds that came or must be withdrawn.
+
+    The earlier grounds are stored as a table. What happened since is a set of shapes: parcels that
+    were replaced or drawn anew, and footprints that arrived. Land that meets none of them is as it
+    was, so only parcels near these shapes are screened again, against the footprints near those
+    parcels, and compared with the earlier grounds there. The table of today's grounds is then written
+    from the earlier one, less the withdrawn and with the added ones.
+    """
+    cut = F.lit(since)
+    parcels, buildings = (_read(spark, data_dir, n) for n in ("parcels", "buildings"))
+    replaced = (_read(spark, data_dir, "parcel_archive")
+                .filter((F.col("updated_at") <= cut) & (F.col("replaced_at") > cut)))
+    now = parcels.select("capakey", "geometry")
+    wh = Warehouse.fresh(spark, "updated_grounds")
+    wh.overwrite("earlier_grounds", _screen(
+        spark, data_dir,
+        parcels.filter(F.col("updated_at") <= cut).select(*now.columns)
+        .unionByName(replaced.select(*now.columns)),
+        buildings.filter(F.col("loaded_at") <= cut))
+        .withColumn("_ground", F.monotonically_increasing_id()))
+    earlier = wh.read("earlier_grounds")
+
+    changed = (replaced.select("geometry")
+               .unionByName(parcels.filter(F.col("updated_at") > cut).select("geometry"))
+               .unionByName(buildings.filter(F.col("loaded_at") > cut)
+                            .select(F.col("shape").alias("geometry")))
+               .filter(FL.usable("geometry")).select(F.col("geometry").alias("_shape"))
+               .distinct().checkpoint())
+    touched = _near(now.filter(FL.usable("geometry")), "geometry", changed).checkpoint()
+    around = _near(buildings.select("shape").filter(FL.usable("shape")), "shape",
+                   touched.select(F.col("geometry").alias("_shape")))
+    today = (_near(_screen(spark, data_dir, touched, around), "geometry", changed)
+             .withColumn("_ground", F.monotonically_increasing_id()).checkpoint())
+    before = _near(earlier, "geometry", changed).checkpoint()
+    added = _without_same(today, before).checkpoint()
+    withdrawn = _without_same(before, today).checkpoint()
+    wh.overwrite("grounds", earlier.join(withdrawn.select("_ground"), "_ground", "left_anti")
+                 .drop("_ground").unionByName(added.drop("_ground")))
+    changes = (added.withColumn("change", F.lit("added"))
+               .unionByName(withdrawn.withColumn("change", F.lit("withdrawn"))))
+    return S.with_area_and_box(changes).select(
+        "change", "capakey", "voorschriften", "area", "xmin", "ymin", "xmax", "ymax")

@@ -4,9 +4,11 @@ import datetime as dt
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from groundwork.operators.periods import merge_periods
-from groundwork.plans import grounds
+from groundwork.plans import grounds, jobs
+from groundwork.plans import screening as S
 from helpers import box, frame
 
 
@@ -82,3 +84,28 @@ def test_distance_to_the_nearest_footprint(spark, folder):
     found = {r.capakey: (r.distance, r.oidn)
              for r in grounds.nearest_footprint_to_grounds(spark, folder).collect() if r.xmin != 10}
     assert found == {"grown": (25.0, 2), "split": (30.0, 3), "00000A0000/00A000": (90.0, 3)}
+
+
+def test_update_equals_the_difference_of_two_full_runs(spark, data_root):
+    """On the smallest tables: additions and withdrawals lead from one full screening to the other."""
+    folder, since = f"{data_root}/sf0.001", dt.datetime(2025, 3, 1, tzinfo=dt.timezone.utc)
+
+    def key(r):
+        return r.capakey, r.voorschriften, round(r.area, 3), *(round(v, 3) for v in r[-4:])
+
+    def full(versions, buildings):
+        found = S.with_area_and_box(grounds._screen(spark, folder, versions, buildings))
+        return {key(r) for r in found.select("capakey", "voorschriften", "area", "xmin", "ymin", "xmax",
+                                             "ymax").collect()}
+
+    now, built = jobs._read(spark, folder, "parcels"), jobs._read(spark, folder, "buildings")
+    old = grounds.parcel_versions(spark, folder).filter(
+        (F.col("since") <= since) & (F.col("until").isNull() | (F.col("until") > since)))
+    today, before = full(now, built), full(old, built.filter(F.col("loaded_at") <= since))
+    changes = grounds.update_building_grounds(spark, folder, since).collect()
+    added = {key(r) for r in changes if r.change == "added"}
+    withdrawn = {key(r) for r in changes if r.change == "withdrawn"}
+    assert len(added) + len(withdrawn) == len(changes) > 0
+    assert added and withdrawn and not added & withdrawn
+    assert (before - withdrawn) | added == today
+    assert withdrawn == before - today and added == today - before
