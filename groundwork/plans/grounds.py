@@ -87,7 +87,7 @@ def _screen(spark: SparkSession, data_dir: str, parcels: DataFrame, buildings: D
 
 def _near(layer: DataFrame, geometry_col: str, shapes: DataFrame) -> DataFrame:
     """Distinct rows of a layer whose box meets the box of one of the shapes (column ``_shape``)."""
-    return (box_pairs(layer, shapes, geometry_col, "_shape", S.ZONE_CELL, any_size=True)
+    return (box_pairs(layer, shapes, geometry_col, "_shape", S.FINE_CELL, any_size=True)
             .select(*layer.columns).distinct())
 
 
