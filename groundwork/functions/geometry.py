@@ -51,6 +51,10 @@ _FUNCTIONS: dict[str, tuple[str, T.DataType]] = {
     "gw_canonical": ("Canonical", T.BinaryType()),
     "gw_union_all": ("UnionAll", T.BinaryType()),
     "gw_union_area": ("UnionArea", T.DoubleType()),
+    "gw_difference": ("Difference", T.BinaryType()),
+    "gw_covered_twice": ("CoveredTwice", T.BinaryType()),
+    "gw_polygons": ("Polygons", T.ArrayType(T.BinaryType())),
+    "gw_side_spans": ("SideSpans", T.ArrayType(T.ArrayType(T.DoubleType()))),
     "gw_difference_area": ("DifferenceArea", T.DoubleType()),
     "gw_centroid": ("Centroid", T.ArrayType(T.DoubleType())),
     "gw_widen": ("Widen", T.BinaryType()),
@@ -228,6 +232,25 @@ def union_area(gs: Column | str) -> Column:
     return _call("gw_union_area", gs)
 
 
+def difference(a: Column | str, b: Column | str) -> Column:
+    """Land of a outside b, as a multipolygon."""
+    return _call("gw_difference", a, b)
+
+
+def covered_twice(gs: Column | str) -> Column:
+    """Land that two or more of an array of geometries cover, as a multipolygon."""
+    return _call("gw_covered_twice", gs)
+
+
+def polygons(g: Column | str) -> Column:
+    return _call("gw_polygons", g)
+
+
+def side_spans(g, xmin, ymin, xmax, ymax) -> Column:
+    """Array of [side, from, to] where g runs along the west, south, east or north side of a box."""
+    return _call("gw_side_spans", g, xmin, ymin, xmax, ymax)
+
+
 def difference_area(a: Column | str, b: Column | str) -> Column:
     return _call("gw_difference_area", a, b)
 

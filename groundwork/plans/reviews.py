@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from groundwork.functions import geometry as G
 from groundwork.operators import filters as FL
 from groundwork.operators import lookups as LK
+from groundwork.operators.coverage import coverage_faults
 from groundwork.operators.similar_text import closest_texts
 from groundwork.operators.spatial import group_matches, spatial_join
 from groundwork.plans import screening as S
@@ -217,3 +218,10 @@ def suggest_name_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
         names("login", _read(spark, data_dir, "users"), F.col("user_name")))
     unknown = entered.distinct().join(stored, ["kind", "entered"], "left_anti")
     return closest_texts(unknown, stored, "entered", ["kind"])
+
+
+def parcel_fabric_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land that two parcels claim and gaps that no parcel covers, over the whole cadastral layer."""
+    parcels = FL.filter_valid(_read(spark, data_dir, "parcels").select("capakey", "geometry"))
+    shapes = parcels.select("capakey", G.canonical("geometry").alias("geometry")).distinct()
+    return coverage_faults(shapes, "capakey").withColumnRenamed("keys", "capakeys")
