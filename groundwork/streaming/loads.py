@@ -201,6 +201,7 @@ def rescreen_on_building_loads(spark: SparkSession, folder: str, zones: DataFram
 
 # ---- counts of arriving footprints -------------------------------------------------------
 
+DAY_SCHEMA = T.StructType([T.StructField("day", T.DateType()), T.StructField("rows", T.LongType())])
 LATE_SCHEMA = T.StructType([T.StructField("day", T.DateType()),
                             T.StructField("rows", T.LongType()),
                             T.StructField("max_measured", T.DateType())])
@@ -211,39 +212,62 @@ def late_footprint_counts(spark: SparkSession, folder: str, wh: Warehouse, check
     """Rows per survey day, leaving out rows surveyed more than ``late_days`` before the latest
     survey date of the rows loaded before them; late rows are counted on a null day.
 
+    Once a survey date is more than ``late_days`` past a day, every further row of that day would be late,
+    so its count is final: it is written to the table ``day_counts`` with the load that closed the day,
+    once, also when that load is replayed after a stop. Returns all days so far, closed or still open;
+    the null day has a row even when nothing was late.
+
     The latest survey date seen so far is the only state carried between loads. Within a load
     the running maximum over earlier loaded_at values comes from the maxima of earlier days (one
-    row a day) and a window within each day. The null day has a row even when nothing was late.
+    row a day) and a window within each day over one row per load time.
     """
     table = "late_counts"
 
     def handle(batch: DataFrame, epoch: int) -> None:
         seen = read_state(wh, table, LATE_SCHEMA, before=epoch).agg(
             F.max("max_measured")).first()[0]
-        days = batch.groupBy(utc_date("loaded_at").alias("_load_day")).agg(
-            F.max("measured_on").alias("_top"))
+        sizes = batch.groupBy("loaded_at", "measured_on").agg(F.count(F.lit(1)).alias("_n"))
+        times = (sizes.groupBy("loaded_at").agg(F.max("measured_on").alias("_top"))
+                 .withColumn("_day", utc_date("loaded_at")))
+        days = times.groupBy(F.col("_day").alias("_load_day")).agg(F.max("_top").alias("_top"))
         before = Window.orderBy("_load_day").rowsBetween(Window.unboundedPreceding, -1)
         days = days.select("_load_day", F.max("_top").over(before).alias("_before"))
-        same_day = (Window.partitionBy("_day").orderBy(F.unix_micros("loaded_at"))
-                    .rangeBetween(Window.unboundedPreceding, -1))
-        marked = (batch.withColumn("_day", utc_date("loaded_at"))
-                  .join(F.broadcast(days), F.col("_day") == F.col("_load_day"))
-                  .withColumn("_prev", F.greatest("_before", F.max("measured_on").over(same_day),
-                                                  F.lit(seen).cast("date"))))
+        same_day = (Window.partitionBy("_day").orderBy("loaded_at")
+                    .rowsBetween(Window.unboundedPreceding, -1))
+        times = (times.join(F.broadcast(days), F.col("_day") == F.col("_load_day"))
+                 .select("loaded_at", F.greatest("_before", F.max("_top").over(same_day),
+                                                 F.lit(seen).cast("date")).alias("_prev")))
         late = F.col("_prev").isNotNull() & (
             F.col("measured_on") < F.date_sub(F.col("_prev"), late_days))
-        counts = (marked.select(F.when(late, F.lit(None)).otherwise(F.col("measured_on"))
-                                 .alias("day"))
-                        .groupBy("day").agg(F.count(F.lit(1)).alias("rows")))
+        counts = (sizes.join(times, "loaded_at")
+                  .select(F.when(late, F.lit(None)).otherwise(F.col("measured_on")).alias("day"), "_n")
+                  .groupBy("day").agg(F.sum("_n").alias("rows")))
         top = batch.agg(F.max("measured_on").alias("m")).first()["m"]
         if seen is not None and (top is None or seen > top):
             top = seen
         write_epoch(wh, table, counts.withColumn("max_measured", F.lit(top).cast("date")), epoch)
+        # Days before the first limit were closed by earlier loads.
+        closing = F.col("day") < F.date_sub(F.lit(top).cast("date"), late_days)
+        if seen is not None:
+            closing = closing & (F.col("day") >= F.date_sub(F.lit(seen).cast("date"), late_days))
+        write_epoch(wh, "day_counts", _day_totals(
+            read_state(wh, table, LATE_SCHEMA, before=epoch + 1).filter(closing)), epoch)
 
     drain(read_loads(spark, folder, "buildings"), handle, checkpoint)
     none_late = spark.createDataFrame([(None, 0)], "day date, rows long")
-    return (read_state(wh, table, LATE_SCHEMA).select("day", "rows").unionByName(none_late)
-              .groupBy("day").agg(F.sum("rows").alias("rows")))
+    counted = read_state(wh, table, LATE_SCHEMA)
+    closed = closed_day_counts(wh)
+    still_open = counted.join(closed.select("day"), "day", "left_anti").select("day", "rows")
+    return closed.unionByName(_day_totals(still_open.unionByName(none_late)))
+
+
+def _day_totals(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("day").agg(F.sum("rows").alias("rows"))
+
+
+def closed_day_counts(wh: Warehouse) -> DataFrame:
+    """Days whose count can't change any more, each once."""
+    return read_state(wh, "day_counts", DAY_SCHEMA)
 
 
 KIND_SCHEMA = T.StructType([T.StructField("load_date", T.DateType()),
