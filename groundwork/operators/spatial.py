@@ -88,7 +88,9 @@ def _grid(prefix: str, cell_size: float) -> Column:
 
 
 def _side(grid: Column, cell_size: float) -> Column:
-    return F.pow(F.lit(float(GRID_STEP)), grid) * float(cell_size)
+    """Width of the grid's cells, from a constant array: far cheaper per row than a power."""
+    sides = [F.lit(float(cell_size) * GRID_STEP ** k) for k in range(_COARSEST + 1)]
+    return F.get(F.array(*sides), grid)
 
 
 def _place(df: DataFrame, prefix: str, cell_size: float, others: Sequence[int], left: bool
