@@ -97,8 +97,9 @@ def _place(df: DataFrame, prefix: str, cell_size: float, others: Sequence[int],
            ) -> DataFrame:
     """Rows per cell on the row's own grid and on every coarser grid in ``others``.
 
-    <prefix>k names the grid and which side's box is at home on it, so that rows placed on a grid
-    only for the other side's large boxes never meet each other there.
+    <prefix>k packs the grid, which side's box is at home on it, and the cell in one number, which
+    joins faster than several columns. Rows placed on a grid only for the other side's large boxes never
+    meet each other there. Cells 2^29 apart share a number; no box reaches from one to the other.
     """
     own = F.col(f"{prefix}g")
 
@@ -116,8 +117,10 @@ def _place(df: DataFrame, prefix: str, cell_size: float, others: Sequence[int],
             at_home = F.when(own > 0, F.array(spot(own, 0), spot(own, 1))).otherwise(at_home)
         spread = df.withColumn("_spot", F.explode(F.concat(at_home, away)))
     cells = explode_cells(spread, prefix, _side(F.col("_spot")["g"], cell_size))
-    return cells.withColumn(f"{prefix}k", F.col("_spot")["g"] * 2 + F.col("_spot")["home"]).drop(
-        "_spot")
+    key = (F.col("_spot")["g"] * 2 + F.col("_spot")["home"]).cast("long")
+    for c in ("cx", "cy"):
+        key = F.shiftleft(key, 29).bitwiseOR(F.col(f"{prefix}{c}").bitwiseAND((1 << 29) - 1))
+    return cells.withColumn(f"{prefix}k", key).drop("_spot")
 
 
 def _cell_count(prefix: str, cell_size: float) -> Column:
@@ -135,10 +138,9 @@ def _boxes_meet() -> Column:
 
 
 def _cell_condition(cell_size: float | Column) -> Column:
-    """Same cell, boxes that meet, and their overlap's lower left corner in this cell."""
+    """Boxes that meet, with their overlap's lower left corner in the left row's cell."""
     s = cell_size if isinstance(cell_size, Column) else float(cell_size)
-    return ((F.col("_lcx") == F.col("_rcx")) & (F.col("_lcy") == F.col("_rcy")) & _boxes_meet()
-            & (F.floor(F.greatest("_lx0", "_rx0") / s) == F.col("_lcx"))
+    return (_boxes_meet() & (F.floor(F.greatest("_lx0", "_rx0") / s) == F.col("_lcx"))
             & (F.floor(F.greatest("_ly0", "_ry0") / s) == F.col("_lcy")))
 
 
@@ -170,7 +172,8 @@ def box_pairs(left: DataFrame, right: DataFrame, left_geom: str | Sequence[str],
                                      for c in ("x0", "y0", "x1", "y1")})
     lboxed = lboxed.withColumn("_lg", _grid("_l", cell_size))
     rboxed = with_box(right, right_geom, "_r").withColumn("_rg", _grid("_r", cell_size))
-    same = _cell_condition(_side(F.shiftright("_lk", 1), cell_size)) & (F.col("_lk") == F.col("_rk"))
+    same = ((F.col("_lk") == F.col("_rk"))
+            & _cell_condition(_side(F.shiftright("_lk", 59).cast("int"), cell_size)))
     if right_key is not None:
         sizes = rboxed.groupBy("_rg").agg(F.sum(_cell_count("_r", cell_size)).alias("cells"),
                                           F.sum(F.octet_length(right_geom)).alias("bytes")).collect()
@@ -191,7 +194,9 @@ def box_pairs(left: DataFrame, right: DataFrame, left_geom: str | Sequence[str],
             return (_place(lboxed, "_l", cell_size, rgrids, True)
                     .join(_place(rboxed, "_r", cell_size, lgrids, False), same).drop(*_HELPERS))
     return (explode_cells(lboxed, "_l", cell_size)
-            .join(explode_cells(rboxed, "_r", cell_size), _cell_condition(cell_size))
+            .join(explode_cells(rboxed, "_r", cell_size),
+                  (F.col("_lcx") == F.col("_rcx")) & (F.col("_lcy") == F.col("_rcy"))
+                  & _cell_condition(cell_size))
             .drop(*_HELPERS))
 
 
