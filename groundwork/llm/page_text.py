@@ -32,23 +32,64 @@ _MARKUP = re.compile(
     r"(?:\"[^\"]*\"|'[^']*'|[^>\"'])*>.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*)>|<[!?][^>]*>", re.S | re.I)
 _NAMES = re.compile(r"""(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
-# Elements, and whole names in their class, id or role, that never hold main text. Parts of a name
-# don't count: has-comments and no-sidebar describe what else is on the page.
+# Elements, and names in their class, id or role, that never hold main text.
 _LEFT_OUT = {"nav", "header", "footer", "aside", "form", "button", "select", "menu", "dialog"}
 _LEFT_OUT_NAMES = re.compile(
-    r"(?:^|\s)(?:nav|navigation|navbar|menu|header|footer|sidebar|aside|ads?|advert\w*|banner|"
-    r"promo\w*|sponsor\w*|cookies?|consent|notices?|popup|modal|newsletter|subscribe|comments?|"
-    r"complementary|related|share|social|breadcrumbs?|pagination|contentinfo|search|"
-    r"(?:site|page|main|top)[_-](?:nav|navigation|menu|header|footer)|cookies?[_-](?:banner|notice|consent)|"
-    r"related[_-](?:posts|articles)|(?:share|social)[_-](?:buttons|links|share)|"
-    r"comments?[_-](?:list|area|section|form))(?=$|\s)", re.I)
-# Elements that hold the main text, whatever they are named.
-_WHOLE = {"html", "body", "main", "article"}
+    # As a part of a name too (cookie-bar), unless it says what else is on the page (no-sidebar).
+    r"(?<![a-z0-9])(?<!has[-_])(?<!no[-_])(?<!with[-_])(?<!without[-_])"
+    r"(?:ads?|advert\w*|promo\w*|sponsor\w*|cookies?|comments?|sidebar|navbar|nav|newsletter|"
+    r"breadcrumbs?|pagination|popup)(?![a-z0-9])"
+    # Only as a whole name: entry-header or search-results may well hold main text.
+    r"|(?:^|\s)(?:navigation|menu|header|footer|aside|banner|consent|notices?|modal|subscribe|"
+    r"complementary|related|share|social|contentinfo|search|(?:site|page|main|top)[_-](?:navigation|menu|"
+    r"header|footer)|related[_-](?:posts|articles)|(?:share|social)[_-](?:buttons|links|share))(?=$|\s)", re.I)
+# Elements and names that hold the main text.
+_WHOLE = {"html", "body", "main"}
+_MAIN_NAMES = re.compile(r"(?:^|\s)(?:content|main|(?:main|post|entry|article|page)[_-]content|"
+                         r"(?:article|story|post)[_-]?body)(?=$|\s)", re.I)
 _INLINE = {"a", "abbr", "b", "bdi", "bdo", "cite", "code", "data", "del", "dfn", "em", "font", "i",
            "ins", "kbd", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup",
            "time", "tt", "u", "var", "wbr"}
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source",
          "track", "wbr"}
+# Elements that end an open one of these kinds, unless the list or table around it began later.
+_ENDS = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
+         "tr": ({"tr"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}),
+         "th": ({"td", "th"}, {"tr", "table"})}
+
+
+def _implied_end(open_: list[tuple[str, str]], name: str) -> int:
+    """How many open elements stay open when ``name`` begins: end tags may be left out."""
+    keep = len(open_)
+    if name not in _INLINE:  # a paragraph holds inline elements only
+        at = keep - 1
+        while at >= 0 and open_[at][0] in _INLINE:
+            at -= 1
+        if at >= 0 and open_[at][0] == "p":
+            keep = at
+    if name in _ENDS:
+        ended, around = _ENDS[name]
+        for at in range(keep - 1, -1, -1):
+            if open_[at][0] in around:
+                break
+            if open_[at][0] in ended:
+                return at
+    return keep
+
+
+def _kind(name: str, attributes: str, vouched: bool) -> str:
+    """Whether an element hides its text, vouches for it, or neither.
+
+    The outermost article is main text whatever it is named; one inside it may be a comment.
+    """
+    names = " ".join(a or b or c for a, b, c in _NAMES.findall(attributes)) if "=" in attributes else ""
+    if name in _LEFT_OUT or name == "head":
+        return "hidden"
+    if names and name not in _WHOLE and (name != "article" or vouched) and _LEFT_OUT_NAMES.search(names):
+        return "hidden"
+    if name in ("article", "main") or "articleBody" in attributes:
+        return "vouched"
+    return "vouched" if names and name not in _WHOLE and _MAIN_NAMES.search(names) else ""
 
 
 def page_parts(page: str) -> tuple[str, str]:
@@ -62,6 +103,13 @@ def page_parts(page: str) -> tuple[str, str]:
         if text and not hidden:
             (inside if vouched else outside).append(text)
 
+    def close(keep: int) -> None:
+        nonlocal hidden, vouched
+        for _, kind in open_[keep:]:
+            hidden -= kind == "hidden"
+            vouched -= kind == "vouched"
+        del open_[keep:]
+
     for m in _MARKUP.finditer(page):
         add(html.unescape(page[at:m.start()]))
         at = m.end()
@@ -71,19 +119,13 @@ def page_parts(page: str) -> tuple[str, str]:
         if name not in _INLINE:
             add(" ")
         if m[2]:
-            if any(n == name for n, _ in open_):
-                while open_:
-                    last, kind = open_.pop()
-                    hidden -= kind == "hidden"
-                    vouched -= kind == "vouched"
-                    if last == name:
-                        break
+            found = [i for i, (n, _) in enumerate(open_) if n == name]
+            if found:
+                close(found[-1])
         elif name not in _VOID:
-            names = " ".join(a or b or c for a, b, c in _NAMES.findall(m[4])) if "=" in m[4] else ""
-            kind = ("hidden" if name in _LEFT_OUT or name == "head" or
-                    (name not in _WHOLE and names and _LEFT_OUT_NAMES.search(names)) else
-                    "vouched" if name in ("article", "main") or "articleBody" in m[4] else "")
-            if kind or name not in _INLINE | {"p", "li"}:
+            close(_implied_end(open_, name))
+            kind = _kind(name, m[4], vouched > 0)
+            if kind or name not in _INLINE:
                 open_.append((name, kind))
                 hidden += kind == "hidden"
                 vouched += kind == "vouched"
@@ -156,7 +198,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
 
     ``pages`` needs page_id (unique), url and html; other columns are ignored. Returns page_id, url,
     text and n_chars (its code points). Character references are decoded and white space becomes
-    single spaces. Null and empty pages, and pages of nothing but boilerplate, have an empty text.
+    single spaces. End tags may be left out where HTML allows it. Null and empty pages, and pages of nothing but boilerplate, have an empty text.
     Pages without a url count as one host.
     """
     pages = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", "html")

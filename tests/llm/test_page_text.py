@@ -47,3 +47,24 @@ def test_names_that_only_mention_other_parts_of_the_page():
     page = ('<html class="no-sidebar"><div class="has-comments"><article class="post comments">text'
             '<div class="share">me</div><div id="comment-list">me too</div></article></div></html>')
     assert H.page_parts(page) == ("text", "")
+
+
+def test_end_tags_left_out():
+    assert H.page_parts('<article><p class="notice">Promo<p>one</p><p>two</p></article>') == ("one two", "")
+    assert H.page_parts("<main><ul><li class=ad>buy<li>a<ul><li>b</ul>c<li>d</ul></main>") == ("a b c d", "")
+    assert H.page_parts("<main><table><tr><td class=ad>x<td>y<tr><th>z</table>t</main>") == ("y z t", "")
+    assert H.page_parts("<main><p class=ad>a <b>bold</b> c<div>text</div></main>") == ("text", "")
+
+
+def test_text_beside_a_teaser_article():
+    page = "<body><article>card</article><div id='content'><p>real text</div><div>frame</div></body>"
+    assert H.page_parts(page) == ("card real text", "frame")
+
+
+def test_parts_of_names():
+    left_out = ["ad-container", "user-comments", "comment-thread", "cookie-bar", "sidebar-right", "top ad"]
+    kept = ["has-comments", "no-sidebar", "with-ads", "entry-header", "shadow", "address", "search-results"]
+    for name in left_out + kept:
+        text = H.page_parts(f'<article>a<div class="{name}">b</div></article>')[0]
+        assert text == ("a" if name in left_out else "a b"), name
+    assert H.page_parts('<article class="comment">a<article class="comment">b</article></article>')[0] == "a"
