@@ -21,6 +21,7 @@ from groundwork.plans import screening as S
 from groundwork.plans.jobs import _read, staged_clips
 from groundwork.sources.layers import GEOMETRY_COLUMN, LAMBERT72, SPATIAL_LAYERS
 from groundwork.sources.layers import set_srid as label_srid
+from groundwork.sources.warehouse import Warehouse
 
 # Identifier of a row of each spatial layer, as text.
 IDENT = {"zones": "id", "parcels": "capakey", "zoning": "hoofdcode", "buildings": "oidn"}
@@ -486,9 +487,14 @@ def approx_distinct_parcels_per_zone(spark: SparkSession, data_dir: str) -> Data
     """Distinct parcel keys per zone: a HyperLogLog estimate, exact where it is small.
 
     Zones whose estimate is at most 200 are recounted exactly from their (zone, key) pairs, so
-    small zones are exact and large ones cost one sketch each.
+    small zones are exact and large ones cost one sketch each. The parcels are clipped once; the
+    counts read the stored pairs.
     """
-    parcels, _, _ = staged_clips(spark, data_dir)
+    clipped, _, _ = staged_clips(spark, data_dir)
+    house = Warehouse.fresh(spark, "zone-keys")
+    keys = clipped.select("project_id", "capakey")
+    house.overwrite("keys", keys)
+    parcels = house.read("keys", keys.schema)
     est = parcels.groupBy("project_id").agg(
         F.approx_count_distinct("capakey", 0.01).alias("distinct_parcels"))
     small = est.filter(F.col("distinct_parcels") <= 200).select(F.col("project_id").alias("_p"))
