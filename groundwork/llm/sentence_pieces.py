@@ -17,7 +17,7 @@ import re
 import uuid
 from array import array
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -105,7 +105,7 @@ class Pieces:
             a = after[a]
         return tuple(ids)
 
-    def decode(self, ids: list[int]) -> str:
+    def decode(self, ids: Iterable[int]) -> str:
         """The text of a sequence of ids; the blank put before every text is taken off again."""
         whole = b"".join(map(self.texts.get, ids)).decode("utf-8", "replace")
         return whole[1:] if whole.startswith(" ") else whole
@@ -229,12 +229,14 @@ def decode_texts(encoded: DataFrame, model_path: str) -> DataFrame:
 _MEMORIES: dict[str, _Memory] = {}
 
 
-def encode_texts(documents: DataFrame, model_path: str) -> DataFrame:
+def encode_texts(documents: DataFrame, model_path: str, check: bool = False) -> DataFrame:
     """Encode every whole text.
 
     ``documents`` needs doc_id and text; other columns are ignored. ``model_path`` is a SentencePiece
     file that every executor can read. Returns doc_id, ids (the pieces, without begin and end) and
-    n_pieces. A null or empty text has no pieces. Repeated rows stay repeated.
+    n_pieces. A null or empty text has no pieces. Repeated rows stay repeated. With ``check`` every
+    text is decoded again, and ``restored`` tells whether that gives the same text (null counts as
+    empty); it does not for texts that hold the vocabulary's own sign for a blank, U+2581.
     """
     spark = documents.sparkSession
     pieces = load_pieces(model_path)
@@ -251,19 +253,24 @@ def encode_texts(documents: DataFrame, model_path: str) -> DataFrame:
         for batch in batches:
             for at in range(0, batch.num_rows, 1000):
                 part = batch.slice(at, 1000)
-                packed = [memory.encode(t.as_py() or "") for t in part["text"]]
+                texts = [t.as_py() or "" for t in part["text"]]
+                packed = [memory.encode(t) for t in texts]
                 sizes = np.array([len(x) // 4 for x in packed], np.int64)
                 starts = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
                 ids = pa.ListArray.from_arrays(
                     pa.array(starts), pa.array(np.frombuffer(b"".join(packed), np.int32)))
-                yield pa.RecordBatch.from_arrays([part["doc_id"], ids, pa.array(sizes)],
-                                                 names=["doc_id", "ids", "n_pieces"])
+                columns = {"doc_id": part["doc_id"], "ids": ids, "n_pieces": pa.array(sizes)}
+                if check:
+                    columns["restored"] = pa.array(
+                        [memory.pieces.decode(array("i", x)) == t
+                         for x, t in zip(packed, texts, strict=True)], pa.bool_())
+                yield pa.RecordBatch.from_pydict(columns)
 
     return documents.select("doc_id", "text").mapInArrow(
-        encode, f"doc_id {key}, ids array<int>, n_pieces long")
+        encode, f"doc_id {key}, ids array<int>, n_pieces long" + ", restored boolean" * check)
 
 
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole documents table as pieces of the vocabulary in ``TOKENIZER_DIR``."""
+    """The whole documents table as pieces of the vocabulary in ``TOKENIZER_DIR``, and decoded again."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], MODEL)
-    return encode_texts(read_table(spark, data_dir, "documents"), path)
+    return encode_texts(read_table(spark, data_dir, "documents"), path, check=True)

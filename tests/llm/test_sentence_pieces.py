@@ -17,13 +17,14 @@ def test_equal_to_the_library(spark):
     rows = [(i, t, "x") for i, t in enumerate(texts)]
     df = spark.createDataFrame(rows, "doc_id long, text string, ids string")
     library = sentencepiece.SentencePieceProcessor(model_file=PATH)
-    encoded = P.encode_texts(df, PATH)
+    encoded = P.encode_texts(df, PATH, check=True)
     out = {r.doc_id: r for r in encoded.collect()}
     back = {r.doc_id: r.text for r in P.decode_texts(encoded, PATH).collect()}
     for i, t, _ in rows:
         assert out[i].ids == library.encode(t or ""), t
         assert out[i].n_pieces == len(out[i].ids)
         assert back[i] == (t or "").replace("▁", " ")
+        assert out[i].restored == ("▁" not in (t or ""))
     assert P.encode_texts(df.limit(0), PATH).count() == 0
 
 
