@@ -4,6 +4,9 @@ Every run of three words is hashed; in each window of neighbouring runs the smal
 chosen, the rightmost on ties. Two texts that share a run of ``GRAM_WORDS + WINDOW - 1`` words
 therefore always share a chosen hash, and chosen positions tell where. Built from Spark functions
 alone, so everything stays in the JVM.
+
+Words are what stands between blanks. In scripts that write without blanks (Chinese, Japanese, Thai,
+Lao, Burmese, Khmer) every character counts as a word. Places start again at 0 after 8,388,608 words.
 """
 
 from __future__ import annotations
@@ -18,8 +21,14 @@ _PLACE_BITS = 23
 _PLACES = (1 << _PLACE_BITS) - 1
 
 
+# Characters of scripts without blanks between words.
+_UNSPACED = (r"([\x{0E00}-\x{0EFF}\x{1000}-\x{109F}\x{1780}-\x{17FF}\x{2E80}-\x{312F}\x{31A0}-\x{9FFF}"
+             r"\x{F900}-\x{FAFF}\x{20000}-\x{3FFFF}])")
+
+
 def _words(text: Column) -> Column:
-    return F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), "[ \\t\\r\\n]"), lambda w: w != "")
+    spaced = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), _UNSPACED, " $1 ")
+    return F.filter(F.split(spaced, "[ \\t\\r\\n]"), lambda w: w != "")
 
 
 def _bind(value: Column, use) -> Column:

@@ -40,3 +40,13 @@ def test_likeness(spark):
     f = {c: P.chosen_hashes(P.winnow(F.col(c))) for c in "ab"}
     near = [r[0] for r in df.select(P.likeness(f["a"], f["b"])).collect()]
     assert near[0] > 0.5 and near[1:] == [0.0, 1.0]
+
+
+def test_texts_without_blanks(spark):
+    rng = random.Random(3)
+    for first, last in ((0x4E00, 0x9FFF), (0x3041, 0x3096), (0x0E01, 0x0E2E), (0x20000, 0x2A6D0)):
+        a, b = ("".join(chr(rng.randint(first, last)) for _ in range(90)) for _ in range(2))
+        df = spark.createDataFrame([(a, a[:60] + b[:30]), (a, b)], "a string, b string")
+        f = {c: P.chosen_hashes(P.winnow(F.col(c))) for c in "ab"}
+        near = [r[0] for r in df.select(P.likeness(f["a"], f["b"])).collect()]
+        assert 0.3 < near[0] < 0.8 and near[1] < 0.1
