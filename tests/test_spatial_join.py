@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from groundwork.functions import geometry as G
 from groundwork.operators.spatial import (box_pairs, group_unmatched, spatial_anti_join,
                                           spatial_join)
-from helpers import box
+from groundwork.plans import screening as S
+from helpers import box, frame
 
 
 def random_boxes(seed, n, span=200, size=40):
@@ -120,3 +121,20 @@ def test_stray_vertices_and_dense_spots_equal_brute_force(spark, key):
     got = sorted((r.lid, r.rid) for r in found.select("lid", "rid").collect())
     assert got == brute_force(left, right)
     assert any(l % 1000 >= 150 and r % 1000 >= 150 for l, r in got)
+
+
+def test_each_shared_piece_is_worked_out_once(spark, capsys):
+    square = frame(spark, [(1, box(0, 0, 60, 60))], "id long, geometry string", ["geometry"])
+    parcels = square.select(F.lit("A").alias("capakey"), "geometry")
+    zoning = square.select(F.lit("0100").alias("hoofdcode"), F.lit("a").alias("voorschriften"), "geometry")
+    staged = [S.clip_to_zones(parcels, square, "geometry", ["capakey"]),
+              S.clip_to_zones(zoning, square, "geometry", ["hoofdcode", "voorschriften"])]
+    pieces = S.overlay_candidates(*staged)
+    pieces.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("gw_clip(") == 2
+    assert plan.count("gw_intersection(") == 1
+    # The exact test comes after the comparison of the boxes.
+    pair = next(line for line in plan.splitlines() if "gw_intersects(" in line)
+    assert pair.index("_lx0") < pair.index("gw_intersects(")
+    assert [tuple(r) for r in pieces.select("capakey", "area").collect()] == [("A", 3600.0)]
