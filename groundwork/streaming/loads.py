@@ -1,7 +1,7 @@
 """Streaming jobs over deliveries that arrive as Parquet files in a folder.
 
-Every job reads its folder with Structured Streaming (one or more files per micro-batch), handles
-each micro-batch with ``foreachBatch`` and keeps its progress in a checkpoint location, so a job
+Every job reads its folder with Structured Streaming (all files waiting make one micro-batch, so that a
+load of many files is handled at once and by all cores), handles each micro-batch with ``foreachBatch`` and keeps its progress in a checkpoint location, so a job
 stopped at any point continues where it left off when started again with the same locations.
 
 Exactly once: each micro-batch writes its rows as partition ``batch=<epoch>`` with dynamic
@@ -23,7 +23,7 @@ from groundwork.operators import filters as FL
 from groundwork.operators import lookups as LK
 from groundwork.operators.spatial import group_unmatched
 from groundwork.plans import screening as S
-from groundwork.sources.layers import SCHEMAS
+from groundwork.sources.layers import SCHEMAS, spread
 from groundwork.sources.warehouse import Warehouse
 
 # Number of hash buckets of the current footprint table; a load rewrites only its buckets.
@@ -33,11 +33,16 @@ CURRENT_BUCKETS = 64
 LATE_DAYS = 30
 
 
-def read_loads(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1
+def read_loads(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None
                ) -> DataFrame:
-    """A stream over the delivery files of one input table, with its declared schema."""
-    return (spark.readStream.schema(SCHEMAS[table])
-                 .option("maxFilesPerTrigger", files_per_batch).parquet(folder))
+    """A stream over the delivery files of one input table, with its declared schema.
+
+    A micro-batch takes all files waiting, or at most ``files_per_batch``.
+    """
+    reader = spark.readStream.schema(SCHEMAS[table])
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(folder)
 
 
 def drain(stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str) -> None:
@@ -81,7 +86,7 @@ def stage_buildings(spark: SparkSession, folder: str, zones: DataFrame, wh: Ware
     zones = zones.cache()
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        pieces = S.clip_to_zones(batch, zones, "shape", ["oidn", "loaded_at"])
+        pieces = S.clip_to_zones(spread(batch), zones, "shape", ["oidn", "loaded_at"])
         write_epoch(wh, "staged_buildings_stream", pieces.select(*PIECE_SCHEMA.names), epoch)
 
     drain(read_loads(spark, folder, "buildings"), handle, checkpoint)
@@ -100,7 +105,7 @@ def stage_parcels(spark: SparkSession, folder: str, zones: DataFrame, wh: Wareho
     zones = zones.cache()
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        pieces = S.clip_to_zones(batch, zones, "geometry", ["capakey"])
+        pieces = S.clip_to_zones(spread(batch), zones, "geometry", ["capakey"])
         write_epoch(wh, "staged_parcels_stream", pieces.select(*PARCEL_PIECE_SCHEMA.names),
                     epoch)
 
@@ -186,7 +191,7 @@ def rescreen_on_building_loads(spark: SparkSession, folder: str, zones: DataFram
         last = read_state(wh, "grounds_current", VERSION_SCHEMA, before=epoch).agg(
             F.max("version")).first()[0]
         current = prior.filter(F.col("batch") == last).select(*GROUND_SCHEMA.names)
-        pieces = S.clip_to_zones(batch, zones, "shape", []).select(
+        pieces = S.clip_to_zones(spread(batch), zones, "shape", []).select(
             F.col("geometry").alias("_bgeom"))
         kept = group_unmatched(current, pieces, ["capakey", "voorschriften", "geometry"],
                                "geometry", "_bgeom", S.FINE_CELL, [F.first("area").alias("area")])
