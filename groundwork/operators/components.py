@@ -17,6 +17,19 @@ def _pull(edges: DataFrame, node: str, neighbour: str) -> DataFrame:
     return edges.join(least, F.col(node) == F.col("_node"))
 
 
+def _numbered(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """Every node and link end once, with a ``_number`` that rises in the order of the nodes.
+
+    ``_asked`` tells which ones are in ``nodes``. The nodes are dealt by ranges and sorted within them,
+    so numbers that start anew, but higher, in each partition follow that order.
+    """
+    ends = links.select(F.explode(F.array("high", "low")).alias("node"), F.lit(False).alias("_asked"))
+    every = (nodes.select("node", F.lit(True).alias("_asked")).unionByName(ends)
+             .groupBy("node").agg(F.max("_asked").alias("_asked")))
+    return (every.repartitionByRange("node").sortWithinPartitions("node")
+                 .withColumn("_number", F.monotonically_increasing_id()).checkpoint())
+
+
 def connected_components(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """Label every node with the smallest node of its connected component.
 
@@ -25,9 +38,15 @@ def connected_components(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     steps until nothing changes: every node hands its larger neighbours to its smallest one, then
     its smaller neighbours. Trees of any shape flatten to stars in a number of rounds that grows
     with the logarithm of the longest chain. A node's neighbours are never gathered: only their
-    minimum is, and joined back. Each round is checkpointed. Output: node, component.
+    minimum is, and joined back. Each round is checkpointed. The rounds run on numbers in the order of the
+    nodes, so long node names are shuffled only before and after them. Output: node, component.
     """
-    links = _links(edges.dropna(subset=["src", "dst"]), "src", "dst").checkpoint()
+    named = _links(edges.dropna(subset=["src", "dst"]), "src", "dst").checkpoint()
+    names = _numbered(nodes, named)
+    high, low = (names.select(F.col("node").alias(f"_{c}"), F.col("_number").alias(f"_{c}_number"))
+                 for c in ("high", "low"))
+    links = (named.join(high, F.col("high") == F.col("_high")).join(low, F.col("low") == F.col("_low"))
+             .select(F.col("_high_number").alias("high"), F.col("_low_number").alias("low")).checkpoint())
     mark = None
     while True:
         both = links.unionByName(links.select(F.col("low").alias("high"),
@@ -42,7 +61,9 @@ def connected_components(edges: DataFrame, nodes: DataFrame) -> DataFrame:
         if now == mark or now[0] == 0:
             break
         mark = now
-    return (nodes.select("node").distinct()
+    least = names.select(F.col("_number").alias("_least"), F.col("node").alias("component"))
+    return (names.filter("_asked")
                  .join(links.select(F.col("high").alias("_high"), "low"),
-                       F.col("node") == F.col("_high"), "left")
-                 .select("node", F.coalesce("low", "node").alias("component")))
+                       F.col("_number") == F.col("_high"), "left")
+                 .select("node", F.coalesce("low", "_number").alias("_to"))
+                 .join(least, F.col("_to") == F.col("_least")).select("node", "component"))

@@ -1,5 +1,6 @@
 import random
 
+from groundwork.operators import components
 from groundwork.operators.components import connected_components
 
 
@@ -28,3 +29,21 @@ def test_matches_a_plain_search_on_random_graphs(spark):
 
 def test_no_edges(spark):
     assert _labels(spark, [], [2, 1]) == {1: 1, 2: 2}
+
+
+def test_long_names_stay_out_of_the_rounds(spark, monkeypatch):
+    kinds, plain = [], components._pull
+
+    def pull(edges, node, neighbour):
+        kinds.append(dict(edges.dtypes)[node])
+        return plain(edges, node, neighbour)
+
+    monkeypatch.setattr(components, "_pull", pull)
+    names = ["é" * 40, "b" * 40, "Z" * 40, "a" * 40, "lone"]
+    edges = spark.createDataFrame([(names[0], names[1]), (names[1], names[2]), (names[3], None),
+                                   (names[3], "apart")], "src string, dst string")
+    nodes = spark.createDataFrame([(n,) for n in names], "node string")
+    found = {r.node: r.component for r in connected_components(edges, nodes).collect()}
+    assert found == {names[0]: names[2], names[1]: names[2], names[2]: names[2],
+                     names[3]: names[3], "lone": "lone"}
+    assert set(kinds) == {"bigint"}
