@@ -66,3 +66,23 @@ def test_null_geometry_gives_null(spark):
                   G.bounds("g").alias("b")).first()
     assert (r.a, r.v, r.b) == (None, None, None)
     assert df.filter(F.coalesce(G.is_valid("g"), F.lit(False))).count() == 0
+
+
+def test_feature_inside_a_zone_is_clipped_as_by_an_overlay(spark):
+    zone = "gw_from_text('POLYGON((0 0,100 0,100 100,0 100,0 0),(40 40,60 40,60 60,40 60,40 40))')"
+
+    def clipped(wkt):
+        return one(spark, f"gw_as_text(gw_clip(gw_from_text('{wkt}'), {zone}))")
+
+    inside = "POLYGON ((10 20, 20 20, 20 10, 10 10, 10 20))"
+    assert clipped("POLYGON((10 10,20 10,20 20,10 20,10 10))") == inside
+    assert clipped("POLYGON((45 45,55 45,55 55,45 55,45 45))") is None
+    around = f"gw_clip(gw_from_text('POLYGON((30 30,70 30,70 70,30 70,30 30))'), {zone})"
+    assert one(spark, f"gw_area({around})") == 1200.0
+
+
+def test_ring_that_goes_round_twice_is_invalid(spark):
+    star = "POLYGON((0 10,6 -8,-9.5 3,9.5 3,-6 -8,0 10))"
+    assert one(spark, f"gw_is_valid(gw_from_text('{star}'))") is False
+    assert one(spark, "gw_is_valid(gw_from_text('POLYGON((0 0,4 0,5 3,2 5,0 0))'))") is True
+    assert one(spark, "gw_is_valid(gw_from_text('POLYGON((0 0,4 0,0 0,0 0))'))") is False
