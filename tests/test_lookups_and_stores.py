@@ -148,3 +148,17 @@ def test_analysis_for_an_unknown_login_writes_nothing(spark):
     out = analyze(wh, None, None, None, None, users, "No", "One")
     assert out == {"ground_register": (0, None), "residential_zones": (0, None)}
     assert not wh.exists("ground_register", SR.REGISTER_SCHEMA)
+
+
+def test_new_rows_are_found_in_one_pass_over_the_batch(spark, tmp_path):
+    piece = box(0, 0, 9, 9)
+    rows = [(None, "R", piece, 1), (None, "R", piece, 2), ("k", "R", piece, 4), ("k", "R", piece, 3),
+            ("stored", "R", piece, 5), ("n", "R", None, 6), ("n", "R", None, 6)]
+    frame(spark, rows, "capakey string, voorschriften string, geometry string, n int",
+          ["geometry"]).write.parquet(f"{tmp_path}/batch")
+    batch = spark.read.parquet(f"{tmp_path}/batch")
+    target = frame(spark, [("stored", "R", piece), (None, "R", piece)],
+                   "capakey string, voorschriften string, geometry string", ["geometry"])
+    new = SR.insert_if_absent(batch, target, SR.REGISTER_KEYS, pick=F.col("n"))
+    assert sorted(r.n for r in new.collect()) == [1, 2, 3, 6, 6]
+    assert new._jdf.queryExecution().optimizedPlan().toString().count("parquet") == 1
