@@ -663,33 +663,33 @@ def unscreened_parcel_area(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- clusters of touching features -----------------------------------------------------------
 
+def _touching(features: DataFrame, key: str) -> DataFrame:
+    """Links (src, dst) between features that share a point, from the smaller ``key`` to the larger.
+
+    The keys are compared before the shapes, so each pair is tested once and no feature against itself.
+    """
+    left = features.select(F.col(key).alias("src"), "geometry")
+    right = features.select(F.col(key).alias("dst"), F.col("geometry").alias("_other"))
+    meet = (F.col("src") < F.col("dst")) & G.intersects("geometry", "_other")
+    return box_pairs(left, right, "geometry", "_other", S.FINE_CELL, exact=meet).select("src", "dst")
+
+
 def parcel_adjacency_components(spark: SparkSession, data_dir: str) -> DataFrame:
     parcels = (_read(spark, data_dir, "parcels")
                .filter(F.col("capakey").isNotNull()
                        & (F.col("capakey") != FL.PLACEHOLDER_CAPAKEY))
                .filter(FL.usable("geometry")).select("capakey", "geometry"))
-    right = parcels.select(F.col("capakey").alias("_k2"), F.col("geometry").alias("_g2"))
-    pairs = spatial_join(parcels, right, "geometry", "_g2", S.FINE_CELL)
-    edges = (pairs.filter(F.col("capakey") < F.col("_k2"))
-                  .select(F.col("capakey").alias("src"), F.col("_k2").alias("dst")).distinct())
     nodes = parcels.select(F.col("capakey").alias("node")).distinct()
-    comp = connected_components(edges, nodes)
+    comp = connected_components(_touching(parcels, "capakey"), nodes)
     sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
     return comp.join(sizes, "component").select(F.col("node").alias("capakey"), "component",
                                                 "size")
 
 
 def assemble_vacant_sites(spark: SparkSession, data_dir: str) -> DataFrame:
-    grounds = _grounds(spark, data_dir)
-    grounds = grounds.withColumn("gid", F.sha2(F.concat_ws(
-        "|", F.coalesce("capakey", F.lit("\u0000")), F.coalesce("voorschriften", F.lit("\u0000")),
-        F.base64("geometry")), 256)).checkpoint()
-    right = grounds.select(F.col("gid").alias("_gid2"), F.col("geometry").alias("_g2"))
-    pairs = spatial_join(grounds.select("gid", "geometry"), right, "geometry", "_g2",
-                         S.FINE_CELL)
-    edges = (pairs.filter(F.col("gid") < F.col("_gid2"))
-                  .select(F.col("gid").alias("src"), F.col("_gid2").alias("dst")).distinct())
-    comp = connected_components(edges, grounds.select(F.col("gid").alias("node")))
+    grounds = (_grounds(spark, data_dir).withColumn("gid", F.monotonically_increasing_id())
+               .checkpoint())
+    comp = connected_components(_touching(grounds, "gid"), grounds.select(F.col("gid").alias("node")))
     sites = grounds.join(comp, grounds["gid"] == comp["node"])
     b = G.bounds("geometry")
     summary = sites.groupBy("component").agg(

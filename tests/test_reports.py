@@ -6,6 +6,7 @@ F is just as large as the least area, which is not enough. A street runs along t
 """
 
 import datetime as dt
+import re
 
 import pytest
 
@@ -135,3 +136,15 @@ def test_models_without_any_rows(spark, tmp_path, town, model):
     empty = _write(spark, tmp_path, {name: [] for name in TOWN})
     out = model(spark, empty)
     assert out.count() == 0 and out.columns == model(spark, town).columns
+
+
+def _plan(df):
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_touching_features_are_compared_once(spark):
+    shapes = [(1, box(0, 0, 120, 40)), (2, box(120, 0, 200, 40)), (3, box(60, 40, 90, 300)),
+              (4, box(500, 0, 510, 9))]
+    links = reports._touching(frame(spark, shapes, "id long, geometry string", ["geometry"]), "id")
+    assert _rows(links) == [(1, 2), (1, 3)]
+    assert re.search(r"src#\d+L < dst#\d+L.*gw_intersects", _plan(links))
