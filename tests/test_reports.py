@@ -10,7 +10,7 @@ import re
 
 import pytest
 
-from groundwork.plans import models, reports
+from groundwork.plans import models, reports, stores
 from helpers import box, frame
 
 A, B, C, D, E, F = (f"11001A000{i}/00A000" for i in range(1, 7))
@@ -148,3 +148,9 @@ def test_touching_features_are_compared_once(spark):
     links = reports._touching(frame(spark, shapes, "id long, geometry string", ["geometry"]), "id")
     assert _rows(links) == [(1, 2), (1, 3)]
     assert re.search(r"src#\d+L < dst#\d+L.*gw_intersects", _plan(links))
+
+
+def test_register_comparison_works_out_the_grounds_once(spark, town):
+    compared = stores.register_vs_fresh_run(spark, town)
+    assert _rows(compared) == [("both", 1, 900.0), ("new", 1, 900.0), ("register_only", 1, 900.0)]
+    assert _plan(compared).count("gw_intersection(") <= 1
