@@ -154,3 +154,17 @@ def test_register_comparison_works_out_the_grounds_once(spark, town):
     compared = stores.register_vs_fresh_run(spark, town)
     assert _rows(compared) == [("both", 1, 900.0), ("new", 1, 900.0), ("register_only", 1, 900.0)]
     assert _plan(compared).count("gw_intersection(") <= 1
+
+
+def test_a_division_of_the_grounds_folder_is_one_file(spark, town):
+    spread_out = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "61"}
+    usual = {name: spark.conf.get(name) for name in spread_out}
+    for name, value in spread_out.items():
+        spark.conf.set(name, value)
+    try:
+        divisions = stores.write_grounds_folder(spark, town)
+        assert _rows(divisions) == [("11001", 2, 1800.0)]
+        assert len(divisions.inputFiles()) == 1
+    finally:
+        for name, value in usual.items():
+            spark.conf.set(name, value)
