@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from groundwork.functions.geometry import hilbert_place
 from groundwork.sources.layers import GEOMETRY_COLUMN, with_bbox
 from groundwork.sources.warehouse import Warehouse
 
@@ -24,30 +25,6 @@ _BITS = 16
 ROW_GROUP_BYTES = 8 << 20
 
 
-def hilbert_place(x: Column, y: Column, bits: int = _BITS) -> Column:
-    """Place along the Hilbert curve of whole coordinates from 0 to 2^bits - 1.
-
-    From the largest square to the smallest: the quarter the point lies in gives two digits of the
-    place, and the point is turned into that quarter's own direction.
-    """
-    def quarter(state: Column, k: Column) -> Column:
-        side = F.pow(F.lit(2), bits - 1 - k).cast("long")
-        right = (state["x"].bitwiseAND(side) > 0).cast("long")
-        upper = (state["y"].bitwiseAND(side) > 0).cast("long")
-        flip = (upper == 0) & (right == 1)
-        a = F.when(flip, side - 1 - state["x"].bitwiseAND(side - 1)).otherwise(
-            state["x"].bitwiseAND(side - 1))
-        b = F.when(flip, side - 1 - state["y"].bitwiseAND(side - 1)).otherwise(
-            state["y"].bitwiseAND(side - 1))
-        turned = upper == 0
-        return F.struct(F.when(turned, b).otherwise(a).alias("x"),
-                        F.when(turned, a).otherwise(b).alias("y"),
-                        (state["at"] * 4 + (right * 3).bitwiseXOR(upper)).alias("at"))
-
-    start = F.struct(x.cast("long").alias("x"), y.cast("long").alias("y"), F.lit(0).cast("long").alias("at"))
-    return F.aggregate(F.sequence(F.lit(0), F.lit(bits - 1)), start, quarter, lambda s: s["at"])
-
-
 def write_located(wh: Warehouse, name: str, layer: DataFrame) -> None:
     """Write a layer with its boxes in curve order, replacing an earlier one.
 
@@ -62,7 +39,7 @@ def write_located(wh: Warehouse, name: str, layer: DataFrame) -> None:
         width = ((most or 0.0) - (least or 0.0)) or 1.0
         return F.floor(((F.col(low) + F.col(high)) / 2 - F.lit(least or 0.0)) / width * cells)
 
-    place = hilbert_place(cell("xmin", "xmax", x0, x1), cell("ymin", "ymax", y0, y1))
+    place = hilbert_place(cell("xmin", "xmax", x0, x1), cell("ymin", "ymax", y0, y1), _BITS)
     (boxed.withColumn("_place", F.when(F.col("xmin").isNotNull(), place))
      .repartitionByRange(F.asc_nulls_last("_place")).sortWithinPartitions(F.asc_nulls_last("_place"))
      .drop("_place").write.mode("overwrite").option("parquet.block.size", ROW_GROUP_BYTES)

@@ -18,6 +18,14 @@ def test_curve_visits_every_cell_once_and_never_jumps(spark):
     assert all(abs(a.x - b.x) + abs(a.y - b.y) == 1 for a, b in zip(path, path[1:]))
 
 
+def test_the_place_of_a_row_is_a_single_call(spark):
+    """Spark runs functions over arrays step by step and without compiling them, far too slow for each row."""
+    row = spark.range(1 << 32, (1 << 32) + 9).select(F.expr("id % 65536").alias("x"), F.lit(40_000).alias("y"))
+    placed = row.select(hilbert_place(F.col("x"), F.col("y"), 16).alias("at"))
+    assert "lambda" not in placed._jdf.queryExecution().toString()
+    assert placed.distinct().count() == 9
+
+
 def test_reading_one_place_skips_most_row_groups(spark, tmp_path):
     rng = random.Random(1)
     rows = [("k", box(x := rng.randint(0, 9000), y := rng.randint(0, 9000), x + 20, y + 20))
