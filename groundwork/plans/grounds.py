@@ -138,7 +138,9 @@ def update_building_grounds(
     touched = _near(now.filter(FL.usable("geometry")), "geometry", changed).checkpoint()
     around = _near(buildings.select("shape").filter(FL.usable("shape")), "shape",
                    touched.select(F.col("geometry").alias("_shape")))
-    today = (_near(_screen(spark, data_dir, touched, around), "geometry", changed)
+    # Stored first, as a search for what is near reads its layer twice.
+    again = _screen(spark, data_dir, touched, around).checkpoint()
+    today = (_near(again, "geometry", changed)
              .withColumn("_ground", F.monotonically_increasing_id()).checkpoint())
     before = _near(earlier, "geometry", changed).checkpoint()
     added = _without_same(today, before).checkpoint()

@@ -109,3 +109,19 @@ def test_update_equals_the_difference_of_two_full_runs(spark, data_root):
     assert added and withdrawn and not added & withdrawn
     assert (before - withdrawn) | added == today
     assert withdrawn == before - today and added == today - before
+
+
+def test_an_update_screens_changed_land_once(spark, folder, monkeypatch):
+    """A search for what is near reads its layer more than once, so it must not be given an unfinished screening."""
+    searched = []
+    near = grounds._near
+
+    def note(layer, *rest):
+        searched.append(layer._jdf.queryExecution().toString())
+        return near(layer, *rest)
+
+    monkeypatch.setattr(grounds, "_near", note)
+    changes = grounds.update_building_grounds(spark, folder, dt.datetime(2024, 4, 15, tzinfo=dt.timezone.utc))
+    assert {(r.change, r.capakey) for r in changes.collect()} >= {("added", "grown"), ("withdrawn", "gone")}
+    assert len(searched) == 4
+    assert not any("gw_intersection(" in plan for plan in searched)
